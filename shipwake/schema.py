@@ -105,12 +105,9 @@ DEFAULT_RECORD_URL_PREFIX = "https://catalog.archives.gov/id/"
 # Hits per page of a staged search result.
 SEARCH_PAGE_SIZE = 100
 
-_DATE_PART = T.StructType([
-    T.StructField("logicalDate", T.StringType()),
-    T.StructField("year", T.LongType()),
-    T.StructField("month", T.LongType()),
-    T.StructField("day", T.LongType()),
-])
+# Coverage dates are read as a map so that a present-but-null logicalDate
+# can be told apart from an absent one.
+_DATE_PART = T.MapType(T.StringType(), T.StringType())
 
 DIGITAL_OBJECT = T.StructType([
     T.StructField("objectUrl", T.StringType()),
