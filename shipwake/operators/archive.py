@@ -110,22 +110,38 @@ def index_columns(index: DataFrame) -> DataFrame:
     )
 
 
-def record_status(outcomes: DataFrame) -> DataFrame:
-    """Latest outcome per record and its status class."""
-    latest = F.max_by(
+def latest_outcome() -> Column:
+    """Aggregate: the latest outcome row of a record.
+
+    Latest by finished_at, then larger batch_id, then record_found true
+    before false, then more failures, then more objects; exact repeats tie.
+    """
+    return F.max_by(
         F.struct("batch_id", "finished_at", "record_found", "n_objects", "failures"),
-        F.struct("finished_at", "batch_id", "record_found", F.coalesce("failures", F.lit(-1)), F.coalesce("n_objects", F.lit(-1))),
+        F.struct(
+            "finished_at", "batch_id", "record_found",
+            F.coalesce("failures", F.lit(-1)), F.coalesce("n_objects", F.lit(-1)),
+        ),
     )
-    per = outcomes.groupBy("na_id").agg(latest.alias("o"))
-    o = F.col("o")
+
+
+def outcome_status(o: Column) -> Column:
+    """no_record, no_digital_objects, success, partial or failed for one outcome."""
     fails = F.coalesce(o["failures"], F.lit(0))
-    status = (
+    return (
         F.when(~o["record_found"], "no_record")
         .when(F.coalesce(o["n_objects"], F.lit(0)) == 0, "no_digital_objects")
         .when(fails == 0, "success")
         .when(fails < o["n_objects"], "partial")
         .otherwise("failed")
     )
+
+
+def record_status(outcomes: DataFrame) -> DataFrame:
+    """Latest outcome per record and its status class."""
+    per = outcomes.groupBy("na_id").agg(latest_outcome().alias("o"))
+    o = F.col("o")
+    status = outcome_status(o)
     return per.select(
         "na_id", o["batch_id"].alias("batch_id"), o["finished_at"].alias("finished_at"),
         status.alias("status"), (status != "no_record").alias("done"),
