@@ -75,7 +75,8 @@ def with_jump_facts(parsed: DataFrame) -> DataFrame:
     )
     jump = planar_jump_nm(F.col("prev_lat"), F.col("prev_lon"), F.col("lat"), F.col("lon"))
     gap = F.col("eh") - F.col("prev_eh")
-    flag = (jump > JUMP_NM) & (gap <= JUMP_MAX_GAP_H) & (gap >= 0)
+    # NaN (from inf - inf) is not a jump: Spark orders NaN above every number
+    flag = (jump > JUMP_NM) & ~F.isnan(jump) & (gap <= JUMP_MAX_GAP_H) & (gap >= 0)
     return df.withColumns(
         {"jump_nm": jump, "gap_hours": gap.cast("double"), "coord_flag": F.coalesce(flag, F.lit(False))}
     )

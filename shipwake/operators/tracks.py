@@ -38,7 +38,7 @@ def with_segments(points: DataFrame) -> DataFrame:
         first
         | F.col("at_anchor") | F.col("p_at_anchor")
         | F.col("coord_flag") | F.col("p_coord_flag")
-        | (F.abs(F.col("lon") - F.col("p_lon")) > 180)
+        | ((F.abs(F.col("lon") - F.col("p_lon")) > 180) & ~F.isnan(F.col("lon") - F.col("p_lon")))
         | ((F.col("eh") - F.col("p_eh")) > MAX_GAP_H)
         | ((F.col("eh") - F.col("p_eh")) <= 0)
     )
@@ -78,7 +78,8 @@ def track_totals(segmented: DataFrame) -> DataFrame:
     ).where(F.col("n") >= 2)
     return seg.groupBy("ship").agg(
         F.count(F.lit(1)).alias("n_track_segments"),
-        F.sum(F.round(F.coalesce(F.col("_d"), F.lit(0.0)), 2)).alias("_nm"),
+        # 2-dp line lengths summed exactly, so the 1-dp total does not depend on summation order
+        F.sum(F.round(F.coalesce(F.col("_d"), F.lit(0.0)), 2).cast("decimal(18,2)")).alias("_nm"),
     )
 
 
@@ -109,7 +110,7 @@ def ship_manifest(clean: DataFrame, totals: DataFrame) -> DataFrame:
         "years",
         F.array(*[F.round(F.col(c), 4) for c in ("_x0", "_y0", "_x1", "_y1")]).alias("bounds"),
         F.coalesce("n_track_segments", F.lit(0)).cast("long").alias("n_track_segments"),
-        F.round(F.coalesce(F.col("_nm"), F.lit(0.0)), 1).alias("total_track_nm"),
+        F.round(F.coalesce(F.col("_nm"), F.lit(0).cast("decimal(18,2)")), 1).cast("double").alias("total_track_nm"),
         "n_coord_flags",
     )
 

@@ -84,7 +84,7 @@ def run_build_geo_layers(spark: SparkSession, data_dir: str, out_dir: str) -> di
     write_parquet(lines, f"{out}/tracks", partition_by=["ship"])
     lines_back = spark.read.parquet(f"{out}/tracks")
     totals = lines_back.groupBy("ship").agg(
-        F.count(F.lit(1)).alias("n_track_segments"), F.sum("distance_nm").alias("_nm")
+        F.count(F.lit(1)).alias("n_track_segments"), F.sum(F.col("distance_nm").cast("decimal(18,2)")).alias("_nm")
     )
     write_json_lines(tracks.ship_manifest(clean, totals), f"{out}/manifest")
     sizes = spark.read.format("binaryFile").load(f"{out}/*/*").select("path", "length")
