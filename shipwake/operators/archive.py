@@ -205,6 +205,6 @@ def master_status_history(master: DataFrame) -> DataFrame:
 
 
 def done_records(master: DataFrame) -> DataFrame:
-    """Record ids with any master row whose status is final (not no_record)."""
-    status = F.trim(F.col("download_status"))
+    """Record ids with any master row whose status is final (set, and not no_record)."""
+    status = F.nullif(F.trim(F.col("download_status")), F.lit(""))
     return master.where(status.isNotNull() & (status != "no_record")).select(F.trim("na_id").alias("na_id")).distinct()
