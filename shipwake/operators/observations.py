@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shipwake.functions.geo import planar_jump_nm
-from shipwake.functions.numbers import safe_double, trim_space
-from shipwake.functions.timeparse import as_instant, epoch_hour, log_datetime
+from shipwake.functions.numbers import safe_double
+from shipwake.functions.timeparse import as_instant, at_log_hour, log_date, log_epoch_hour, log_hour
 from shipwake.operators.sequence import SLOT, add_slot, bucket_window, with_previous
 from shipwake.schema import NUMERIC_COLUMNS
 
@@ -48,15 +48,21 @@ def parse_observations(raw: DataFrame) -> DataFrame:
     """
     typed = raw.withColumns(
         {
-            "datetime": log_datetime(F.col("date"), F.col("hour")),
+            "_log_date": log_date(F.col("date")),
+            "_log_hour": log_hour(F.col("hour")),
             "at_anchor": F.col("distance").eqNullSafe("a"),
             "speed": safe_double("distance"),
             **{c: safe_double(c) for c in NUMERIC_COLUMNS},
         }
     )
+    d, h = F.col("_log_date"), F.col("_log_hour")
     typed = typed.withColumns(
-        {"eh": epoch_hour(F.col("datetime")), "temp_dry_flag": temp_dry_flag("temp_dry")}
-    )
+        {
+            "datetime": at_log_hour(d, h),
+            "eh": log_epoch_hour(d, h),
+            "temp_dry_flag": temp_dry_flag("temp_dry"),
+        }
+    ).drop("_log_date", "_log_hour")
     return add_slot(typed.withColumn(BUCKET, F.floor(F.col("eh") / HOURS_PER_BUCKET)), BUCKET)
 
 
@@ -82,6 +88,29 @@ def with_jump_facts(parsed: DataFrame) -> DataFrame:
     )
 
 
+def without_jump_facts(untimed: DataFrame) -> DataFrame:
+    """The jump columns for rows without datetime: no previous row, never flagged."""
+    return untimed.withColumns(
+        {
+            "prev_eh": F.lit(None).cast("long"),
+            "prev_lat": F.lit(None).cast("double"),
+            "prev_lon": F.lit(None).cast("double"),
+            "prev_row_seq": F.lit(None).cast("long"),
+            "jump_nm": F.lit(None).cast("double"),
+            "gap_hours": F.lit(None).cast("double"),
+            "coord_flag": F.lit(False),
+        }
+    )
+
+
+def _timed(df: DataFrame) -> DataFrame:
+    return df.where(F.col("eh").isNotNull())
+
+
+def _untimed(df: DataFrame) -> DataFrame:
+    return df.where(F.col("eh").isNull())
+
+
 def _first_per_group(df: DataFrame) -> DataFrame:
     """Row number per (ship, datetime) group in (source_file, row_seq) order.
 
@@ -95,18 +124,18 @@ def _first_per_group(df: DataFrame) -> DataFrame:
 
 def keep_first_timed(df: DataFrame) -> DataFrame:
     """Kept rows with a datetime: smallest (source_file, row_seq) per ship-hour."""
-    return _first_per_group(df).where(F.col("eh").isNotNull() & (F.col("_rn") == 1)).drop("_rn")
+    return _first_per_group(_timed(df)).where(F.col("_rn") == 1).drop("_rn")
 
 
 def keep_first_untimed(df: DataFrame) -> DataFrame:
     """Kept row among a ship's rows without datetime (they form one group).
 
-    First the winner of each spread slot, then the winner among at most
-    SPREAD candidates per ship.
+    A first-row window per ship: Spark keeps the first row of each ship in
+    every map task before the shuffle, so even a ship with a mass of such
+    rows sends at most one row per task to the final pick.
     """
-    cands = _first_per_group(df).where(F.col("eh").isNull() & (F.col("_rn") == 1)).drop("_rn")
     w = Window.partitionBy("ship").orderBy("source_file", "row_seq")
-    return cands.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
+    return _untimed(df).withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
 
 
 def keep_first(df: DataFrame) -> DataFrame:
@@ -115,18 +144,20 @@ def keep_first(df: DataFrame) -> DataFrame:
 
 
 def flagged_observations(raw: DataFrame) -> DataFrame:
-    """All raw rows typed and flagged (before deduplication)."""
-    return with_jump_facts(parse_observations(raw))
-
+    """All raw rows typed and flagged (before deduplication).
 
-def clean_timed(raw: DataFrame) -> DataFrame:
-    """Cleaned, deduplicated rows that have a datetime (all columns kept)."""
-    return keep_first_timed(flagged_observations(raw))
+    Rows without datetime take no part in the ordered scan, so they skip it.
+    """
+    parsed = parse_observations(raw)
+    return with_jump_facts(_timed(parsed)).unionByName(without_jump_facts(_untimed(parsed)))
 
 
 def clean_all(raw: DataFrame) -> DataFrame:
     """Cleaned, deduplicated rows including the kept null-datetime row per ship."""
-    return keep_first(flagged_observations(raw))
+    parsed = parse_observations(raw)
+    timed = keep_first_timed(with_jump_facts(_timed(parsed)))
+    untimed = keep_first_untimed(without_jump_facts(_untimed(parsed)))
+    return timed.unionByName(untimed)
 
 
 def clean_select(df: DataFrame) -> DataFrame:
@@ -170,19 +201,35 @@ def hour_gaps(kept_timed: DataFrame, min_hours: int = 6) -> DataFrame:
 
 
 def quarantine(raw: DataFrame) -> DataFrame:
-    """Rows with at least one reason to set them aside, reasons in a fixed order."""
-    dt = log_datetime(F.col("date"), F.col("hour"))
-    reasons = [F.when(dt.isNull(), F.lit("bad_datetime"))]
+    """Rows with at least one reason to set them aside, reasons in a fixed order.
+
+    Every text is parsed once into a working column; the reasons are then
+    plain comparisons on those columns.
+    """
+    staged = raw.select(
+        "row_seq", "ship", "source_file",
+        log_date(F.col("date")).alias("_d"),
+        log_hour(F.col("hour")).alias("_h"),
+        *[safe_double(c).alias(f"_v_{c}") for c in NUMERIC_COLUMNS],
+        *[F.coalesce(F.col(c).rlike(r"(?U)\S"), F.lit(False)).alias(f"_t_{c}") for c in NUMERIC_COLUMNS],
+    )
+    reasons = [F.when(F.col("_d").isNull() | F.col("_h").isNull(), F.lit("bad_datetime"))]
     for c in NUMERIC_COLUMNS:
-        text = trim_space(F.col(c))
-        v = safe_double(c)
-        unusable = text.isNotNull() & (text != "") & (v.isNull() | (F.abs(v) == float("inf")))
+        v = F.col(f"_v_{c}")
+        unusable = F.col(f"_t_{c}") & (v.isNull() | (F.abs(v) == float("inf")))
         reasons.append(F.when(unusable, F.lit(f"bad_number:{c}")))
-    lat, lon = safe_double("lat"), safe_double("lon")
+    lat, lon = F.col("_v_lat"), F.col("_v_lon")
     reasons += [
-        F.when(temp_dry_flag(safe_double("temp_dry")), F.lit("temp_flag")),
+        F.when(temp_dry_flag(F.col("_v_temp_dry")), F.lit("temp_flag")),
         F.when((lat < -90) | (lat > 90), F.lit("lat_range")),
         F.when((lon < -180) | (lon > 180), F.lit("lon_range")),
     ]
-    out = raw.select("row_seq", "ship", "source_file", F.array_compact(F.array(*reasons)).alias("reasons"))
+    out = staged.select("row_seq", "ship", "source_file", F.array_compact(F.array(*reasons)).alias("reasons"))
     return out.where(F.size("reasons") > 0)
+
+
+def quarantine_counts(quarantined: DataFrame) -> DataFrame:
+    """Quarantined rows per reason (a row counts once for each of its reasons)."""
+    return quarantined.select(F.explode("reasons").alias("reason")).groupBy("reason").agg(
+        F.count(F.lit(1)).alias("n_rows")
+    )

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shipwake.functions.numbers import safe_double
-from shipwake.functions.timeparse import as_instant, log_date, log_datetime, log_hour
+from shipwake.functions.timeparse import as_instant, at_log_hour, log_date, log_hour
 
 
 def pct(n: Column, total: Column) -> Column:
@@ -46,10 +46,10 @@ def temperature_flag_counts(raw: DataFrame) -> DataFrame:
 
 def time_validity(raw: DataFrame) -> DataFrame:
     """Per ship and in total (ship null): valid timestamps and why the rest fail."""
-    h = log_hour(F.col("hour"))
-    d = log_date(F.col("date"))
-    dt = log_datetime(F.col("date"), F.col("hour"))
-    return raw.rollup("ship").agg(
+    parsed = raw.select("ship", log_date(F.col("date")).alias("_d"), log_hour(F.col("hour")).alias("_h"))
+    h, d = F.col("_h"), F.col("_d")
+    dt = at_log_hour(d, h)
+    return parsed.rollup("ship").agg(
         F.count(F.lit(1)).alias("n_rows"),
         F.count_if(dt.isNotNull()).alias("n_valid"),
         F.count_if(h.isNull()).alias("n_bad_hour"),

@@ -10,16 +10,16 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shipwake.functions.numbers import is_finite, safe_double
-from shipwake.functions.timeparse import as_instant, log_datetime
+from shipwake.functions.timeparse import as_instant, log_instant
 from shipwake.operators import observations as obs
 from shipwake.operators import summary
 from shipwake.schema import NUMERIC_COLUMNS
 from shipwake.sinks.writers import write_json_report, write_parquet
-from shipwake.sources.tables import read_table
+from shipwake.sources.tables import read_spread_table
 
 
 def raw_observations(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "obs_raw")
+    return read_spread_table(spark, data_dir, "obs_raw", "row_seq")
 
 
 def _instant(df: DataFrame, col: str = "datetime") -> DataFrame:
@@ -33,7 +33,7 @@ def cleaned(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def log_datetimes(spark: SparkSession, data_dir: str) -> DataFrame:
     raw = raw_observations(spark, data_dir)
-    return raw.select("row_seq", as_instant(log_datetime(F.col("date"), F.col("hour"))).alias("datetime"))
+    return raw.select("row_seq", log_instant(F.col("date"), F.col("hour")).alias("datetime"))
 
 
 def safe_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -199,6 +199,18 @@ def observation_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     return obs.quarantine(raw_observations(spark, data_dir))
 
 
+def run_observation_quarantine(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
+    """Write the quarantined rows with their reasons and the count per reason.
+
+    The quarantine is its own table, apart from the cleaned table; the
+    counts are read back from what was written. Returns the counts.
+    """
+    out = out_dir.rstrip("/")
+    write_parquet(obs.quarantine(raw_observations(spark, data_dir)), f"{out}/quarantine")
+    write_parquet(obs.quarantine_counts(spark.read.parquet(f"{out}/quarantine")), f"{out}/quarantine_counts")
+    return spark.read.parquet(f"{out}/quarantine_counts")
+
+
 def run_clean_observations(spark: SparkSession, data_dir: str, out_dir: str) -> dict:
     """Write the flagged table (before dedup), the deduplicated table and reports.
 
