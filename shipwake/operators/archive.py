@@ -27,13 +27,25 @@ def first_fetch(pages: DataFrame) -> DataFrame:
     return one.select("query_id", "page", hits["total"]["value"].alias("total"), hits["hits"].alias("hits"))
 
 
+def explode_hits(pages: DataFrame) -> DataFrame:
+    """One row per hit (`_p` its 0-based place on the page) in place of the hits array.
+
+    The outer form is used because a plain explode gets an inferred
+    non-empty filter that Spark pushes below the JSON parse, which then
+    runs twice; the row it gives for a page without hits is dropped here.
+    """
+    others = [c for c in pages.columns if c != "hits"]
+    exploded = pages.select(*others, F.posexplode_outer("hits").alias("_p", "hit"))
+    return exploded.where(F.col("_p").isNotNull())
+
+
 def page_one_totals(parsed: DataFrame) -> DataFrame:
     return parsed.where(F.col("page") == 1).select("query_id", F.col("total").alias("reported_total"))
 
 
 def paged_hits(parsed: DataFrame) -> DataFrame:
     """One row per hit of every staged page, with page 1's reported total."""
-    hits = parsed.select("query_id", "page", F.posexplode("hits").alias("_p", "hit"))
+    hits = explode_hits(parsed.select("query_id", "page", "hits"))
     out = hits.join(page_one_totals(parsed), "query_id", "left")
     return out.select(
         "query_id", "page", (F.col("_p") + 1).cast("int").alias("pos"),
@@ -66,7 +78,7 @@ def used_pages(parsed: DataFrame) -> DataFrame:
 def api_index(parsed: DataFrame) -> DataFrame:
     """Record index rows: one per hit of the used pages, numbered across pages."""
     pages = used_pages(parsed).join(parsed.select("query_id", "page", "hits"), ["query_id", "page"])
-    hits = pages.select("query_id", "page", "offset", F.posexplode("hits").alias("_p", "hit"))
+    hits = explode_hits(pages.select("query_id", "page", "offset", "hits"))
     rec = F.col("hit._source.record")
     title = F.coalesce(rec["title"], F.lit(""))
     start, end = api_dates(rec)

@@ -46,9 +46,10 @@ def edges(clean: DataFrame, period: str) -> DataFrame:
     """(ship, period, variable, count) over rows with datetime; period 'year' or 'decade'."""
     year = F.year("datetime")
     p = year if period == "year" else (year - F.pmod(year, F.lit(10))).cast("long")
+    # outer form: a plain explode's inferred non-empty filter would evaluate the groups twice
     rows = clean.where(F.col("datetime").isNotNull()).select(
-        "ship", p.alias(period), F.explode(group_names(clean)).alias("variable")
-    )
+        "ship", p.alias(period), F.explode_outer(group_names(clean)).alias("variable")
+    ).where(F.col("variable").isNotNull())
     return rows.groupBy("ship", period, "variable").agg(F.count(F.lit(1)).alias("count"))
 
 

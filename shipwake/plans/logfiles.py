@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 
 from shipwake.sinks.writers import write_parquet
 from shipwake.sources import logfiles as lf
-from shipwake.sources.tables import read_table
+from shipwake.sources.tables import read_spread_table
 
 
 def log_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "log_files")
+    return read_spread_table(spark, data_dir, "log_files", "path")
 
 
 def _split_loadable(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -98,18 +98,36 @@ def file_rejects(split: DataFrame) -> DataFrame:
     )
 
 
+def accepted_lines(split: DataFrame) -> Column:
+    """The data lines of a file that aligns, null for a rejected file.
+
+    Exploding this (rather than filtering rejected files first) keeps the
+    file split from being inlined into a pushed-down filter and evaluated
+    twice.
+    """
+    return F.when(F.col("first_bad_line").isNull(), F.col("data"))
+
+
 def aligned_rows(split: DataFrame, columns: list[str] | None = None) -> DataFrame:
-    """One row per non-blank data line of accepted files, canonical columns as text."""
+    """One row per non-blank data line of accepted files, canonical columns as text.
+
+    The cell position of each canonical column is worked out once per file,
+    before the lines are exploded.
+    """
     cols = columns or CANONICAL_COLUMNS
     m = _canonical_map()
     canon = F.transform("header", lambda h: F.coalesce(F.try_element_at(m, h), F.lit("")))
-    ok = split.where(F.col("first_bad_line").isNull()).select(
+    per_file = split.select(
         "path",
         *[F.array_position(canon, c).cast("int").alias(f"_p_{c}") for c in cols],
-        F.posexplode("data").alias("_i", "_line"),
+        accepted_lines(split).alias("_data"),
     )
-    cells = F.split(F.col("_line"), "\t", -1)
-    ok = ok.withColumn("_cells", cells)
+    positions = [f"_p_{c}" for c in cols]
+    # The outer form gets no inferred non-empty filter, which would inline
+    # the whole-file split into a pushed-down condition; the empty row it
+    # gives for a file without lines is dropped after the explode.
+    ok = per_file.select("path", *positions, F.posexplode_outer("_data").alias("_i", "_line"))
+    ok = ok.where(F.col("_line").isNotNull()).withColumn("_cells", F.split(F.col("_line"), "\t", -1))
 
     def pick(c: str) -> Column:
         p = F.col(f"_p_{c}")
@@ -141,20 +159,19 @@ def header_variants(files: DataFrame) -> DataFrame:
 
 def source_column_usage(split: DataFrame) -> DataFrame:
     """Per header name as written: canonical name, files, their rows and filled cells."""
-    ok = split.where(F.col("first_bad_line").isNull())
-    cells = F.transform("data", lambda s: F.split(s, "\t", -1))
-    per_file = ok.select("header", cells.alias("_cells"))
+    cells = F.transform(accepted_lines(split), lambda s: F.split(s, "\t", -1))
+    per_file = split.select("header", cells.alias("_cells"))
 
     def filled(name: Column) -> Column:
         p = F.array_position(F.col("header"), name)
         return F.size(F.filter("_cells", lambda c: F.coalesce(F.get(c, (p - 1).cast("int")), F.lit("")) != ""))
 
+    names = F.transform(F.array_distinct("header"), lambda n: F.struct(n.alias("name"), filled(n).alias("filled")))
     usage = per_file.select(
         F.size("_cells").alias("_rows"),
-        F.explode(
-            F.transform(F.array_distinct("header"), lambda n: F.struct(n.alias("name"), filled(n).alias("filled")))
-        ).alias("u"),
-    )
+        # a rejected file has no cells and so adds no names (outer form: see aligned_rows)
+        F.explode_outer(F.when(F.col("_cells").isNotNull(), names)).alias("u"),
+    ).where(F.col("u").isNotNull())
     m = _canonical_map()
     return usage.groupBy(F.col("u.name").alias("source_name")).agg(
         F.count(F.lit(1)).alias("n_files"),
