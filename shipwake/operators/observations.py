@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from shipwake.functions.geo import planar_jump_nm
 from shipwake.functions.numbers import safe_double
 from shipwake.functions.timeparse import as_instant, at_log_hour, log_date, log_epoch_hour, log_hour
-from shipwake.operators.sequence import SLOT, add_slot, bucket_window, with_previous
+from shipwake.operators.sequence import SLOT, add_slot, bucket_window, with_previous, with_recent_previous
 from shipwake.schema import NUMERIC_COLUMNS
 
 BUCKET = "_bucket"
@@ -69,15 +69,18 @@ def parse_observations(raw: DataFrame) -> DataFrame:
 JUMP_ORDER = ["eh", "source_file", "row_seq"]
 
 
-def with_jump_facts(parsed: DataFrame) -> DataFrame:
+def with_jump_facts(timed: DataFrame) -> DataFrame:
     """Add previous-row facts and coord_flag per ship in (datetime, source_file, row_seq) order.
 
-    Rows with null datetime sort first and never flag; neither does the
-    first timed row, whose previous row (if any) has no time. So only
-    timed rows take part in the scan.
+    Only rows with a datetime take part: rows without one sort first and
+    never flag, and neither does the first timed row, whose previous row (if
+    any) has no time. A jump needs the previous row at most an hour back, so
+    the single-pass look-back scan suffices; the prev_* facts are null when
+    the previous row is further back.
     """
-    df = with_previous(
-        parsed, ["ship"], BUCKET, JUMP_ORDER, ["eh", "lat", "lon", "row_seq"], prefix="prev_"
+    df = with_recent_previous(
+        timed, ["ship"], "eh", BUCKET, HOURS_PER_BUCKET, JUMP_MAX_GAP_H,
+        JUMP_ORDER, ["eh", "lat", "lon", "row_seq"], prefix="prev_",
     )
     jump = planar_jump_nm(F.col("prev_lat"), F.col("prev_lon"), F.col("lat"), F.col("lon"))
     gap = F.col("eh") - F.col("prev_eh")

@@ -74,6 +74,43 @@ def with_previous(
     return joined.withColumns(prev).drop("_carry")
 
 
+def with_recent_previous(
+    df: DataFrame,
+    keys: Sequence[str],
+    time: str,
+    bucket: str,
+    bucket_size: int,
+    horizon: int,
+    order: Sequence[str],
+    values: Sequence[str],
+    prefix: str = "prev_",
+) -> DataFrame:
+    """Add `prefix + c` = value of c on the previous row of the same key group,
+    when that row lies at most `horizon` time units back; null otherwise.
+
+    For scans that ignore a previous row further back than a horizon, this
+    needs one pass and one shuffle: a row in the last `horizon` units of its
+    bucket (bucket = time div bucket_size) is also sent, as a look-back copy,
+    to the next bucket. The previous row within the horizon is then always
+    in the row's own (group, bucket) partition, and tasks stay bounded by
+    bucket size. Rows of `df` must have non-null `time` and `bucket`;
+    `order` must start with `time` and be unique within a group.
+    """
+    in_tail = F.col(time) - F.col(bucket) * bucket_size >= bucket_size - horizon
+    copies = F.when(in_tail, F.array(F.lit(0), F.lit(1))).otherwise(F.array(F.lit(0)))
+    both = df.select("*", F.explode_outer(copies).alias("_copy"))
+    # a look-back copy carries only what the scan reads
+    needed = set([*keys, *order, *values])
+    both = both.select(
+        *[F.col(c) if c in needed or c == bucket else F.when(F.col("_copy") == 0, F.col(c)).alias(c) for c in df.columns],
+        "_copy",
+    ).withColumn(bucket, F.col(bucket) + F.col("_copy"))
+    w = Window.partitionBy(*keys, bucket).orderBy(*order)
+    near = (F.col(time) - F.lag(time).over(w)) <= horizon
+    prev = {prefix + c: F.when(near, F.lag(c).over(w)) for c in values}
+    return both.withColumns(prev).where(F.col("_copy") == 0).drop("_copy")
+
+
 def with_next(
     df: DataFrame,
     keys: Sequence[str],

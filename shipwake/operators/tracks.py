@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 
 from shipwake.functions.geo import haversine_nm
 from shipwake.functions.timeparse import iso_seconds
-from shipwake.operators.observations import BUCKET
-from shipwake.operators.sequence import with_previous, with_running_count
+from shipwake.operators.observations import BUCKET, HOURS_PER_BUCKET
+from shipwake.operators.sequence import with_recent_previous, with_running_count
 
 MAX_GAP_H = 6
 
@@ -27,15 +27,20 @@ def positioned(clean: DataFrame) -> DataFrame:
     return clean.where(F.col("lat").isNotNull() & F.col("lon").isNotNull() & F.col("datetime").isNotNull())
 
 
-def with_segments(points: DataFrame) -> DataFrame:
-    """Add segment_start, segment_id (from 1 per ship) and leg_nm to positioned rows."""
-    df = with_previous(
-        points, ["ship"], BUCKET, ["eh", "row_seq"],
-        ["eh", "lat", "lon", "at_anchor", "coord_flag"], prefix="p_",
+def with_segment_starts(points: DataFrame) -> DataFrame:
+    """Add segment_start and leg_nm to positioned rows (one ordered pass).
+
+    A gap of more than MAX_GAP_H hours always starts a segment, so only a
+    previous row within that horizon matters and the single-pass look-back
+    scan suffices: a row with no previous row in the horizon starts one.
+    """
+    df = with_recent_previous(
+        points, ["ship"], "eh", BUCKET, HOURS_PER_BUCKET, MAX_GAP_H,
+        ["eh", "row_seq"], ["eh", "lat", "lon", "at_anchor", "coord_flag"], prefix="p_",
     )
-    first = F.col("p_eh").isNull()
+    no_recent = F.col("p_eh").isNull()
     start = (
-        first
+        no_recent
         | F.col("at_anchor") | F.col("p_at_anchor")
         | F.col("coord_flag") | F.col("p_coord_flag")
         | ((F.abs(F.col("lon") - F.col("p_lon")) > 180) & ~F.isnan(F.col("lon") - F.col("p_lon")))
@@ -43,11 +48,24 @@ def with_segments(points: DataFrame) -> DataFrame:
         | ((F.col("eh") - F.col("p_eh")) <= 0)
     )
     df = df.withColumn("segment_start", F.coalesce(start, F.lit(True)))
-    df = with_running_count(df, ["ship"], BUCKET, ["eh", "row_seq"], "segment_start", "segment_id")
     leg = F.when(~F.col("segment_start"), haversine_nm(F.col("p_lat"), F.col("p_lon"), F.col("lat"), F.col("lon")))
     return df.withColumn("leg_nm", leg)
 
 
+def with_segment_ids(started: DataFrame) -> DataFrame:
+    """Add segment_id: segment starts counted from 1 per ship up to each row.
+
+    The running count reads its input twice (per-day counts, then the rows),
+    so pass a stored table rather than a long plan.
+    """
+    return with_running_count(started, ["ship"], BUCKET, ["eh", "row_seq"], "segment_start", "segment_id")
+
+
+def with_segments(points: DataFrame) -> DataFrame:
+    """Add segment_start, segment_id (from 1 per ship) and leg_nm to positioned rows."""
+    return with_segment_ids(with_segment_starts(points))
+
+
 def track_lines(segmented: DataFrame) -> DataFrame:
     """One line per (ship, segment) with at least two underway points."""
     uw = segmented.where(~F.col("at_anchor"))

@@ -8,11 +8,22 @@ from pyspark.sql import functions as F
 from shipwake.functions.timeparse import as_instant, iso_seconds
 from shipwake.operators import tracks
 from shipwake.plans.observations import cleaned
-from shipwake.sinks.writers import write_json_lines, write_parquet
+from shipwake.sinks.writers import materialized, write_json_lines, write_parquet
+
+
+def stored_clean(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cleaned observations computed once for the multi-pass track scans."""
+    return materialized(cleaned(spark, data_dir))
+
+
+def segmented_from(clean: DataFrame) -> DataFrame:
+    """Positioned rows with segment facts; the one-pass scan is stored before the running count."""
+    started = materialized(tracks.with_segment_starts(tracks.positioned(clean)))
+    return tracks.with_segment_ids(started)
 
 
 def segmented(spark: SparkSession, data_dir: str) -> DataFrame:
-    return tracks.with_segments(tracks.positioned(cleaned(spark, data_dir)))
+    return segmented_from(cleaned(spark, data_dir))
 
 
 def track_segments(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -26,8 +37,8 @@ def track_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ship_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
-    clean = cleaned(spark, data_dir)
-    totals = tracks.track_totals(tracks.with_segments(tracks.positioned(clean)))
+    clean = stored_clean(spark, data_dir)
+    totals = tracks.track_totals(segmented_from(clean))
     return tracks.ship_manifest(clean, totals)
 
 
@@ -79,7 +90,7 @@ def run_build_geo_layers(spark: SparkSession, data_dir: str, out_dir: str) -> di
     clean = cleaned(spark, data_dir)
     features = geojson_lines(point_features(clean))
     features.write.mode("overwrite").partitionBy("ship").text(f"{out}/points")
-    seg = tracks.with_segments(tracks.positioned(clean))
+    seg = segmented_from(clean)
     lines = tracks.track_lines(seg)
     write_parquet(lines, f"{out}/tracks", partition_by=["ship"])
     lines_back = spark.read.parquet(f"{out}/tracks")

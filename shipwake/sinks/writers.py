@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -34,3 +35,21 @@ def write_json_report(spark: SparkSession, stats: dict, path: str) -> None:
     """A small report (counters only) as one JSON line."""
     text = json.dumps(stats, default=str, sort_keys=True)
     spark.createDataFrame([(text,)], "value string").coalesce(1).write.mode("overwrite").text(path)
+
+
+def materialized(df: DataFrame) -> DataFrame:
+    """`df` computed once, stored as Parquet under the session's checkpoint folder.
+
+    For plans that read one costly intermediate several times, this runs
+    the costly part a single time and cuts the lineage, so a lost executor
+    re-reads stored files instead of recomputing from the raw input. The
+    folder comes from the session (`spark.checkpoint.dir`, which must be
+    shared storage on a cluster); without one the plan is returned
+    unchanged, with the same result computed per use.
+    """
+    base = df.sparkSession.sparkContext.getCheckpointDir()
+    if base is None:
+        return df
+    path = f"{base.rstrip('/')}/stored-{uuid.uuid4().hex}"
+    write_parquet(df, path)
+    return df.sparkSession.read.parquet(path)
