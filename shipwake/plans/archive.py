@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,7 +11,7 @@ from shipwake.operators import archive
 from shipwake.operators.catalog import dedup_index
 from shipwake.plans.catalog import build_catalog_index
 from shipwake.schema import DEFAULT_RECORD_URL_PREFIX
-from shipwake.sinks.writers import write_csv, write_json_lines
+from shipwake.sinks.writers import materialized, write_csv, write_json_lines
 from shipwake.sources.tables import read_table
 
 
@@ -108,19 +109,33 @@ def _slice_records(spark: SparkSession, data_dir: str, start: int, end: int | No
     return idx.where(cond).groupBy("na_id").agg(first.alias("f"))
 
 
-def _batch_parts(spark: SparkSession, data_dir: str, start: int, end: int | None):
+def master_table(spark: SparkSession, data_dir: str, appended_dir: str | None = None) -> DataFrame:
+    """The stored master index, plus rows appended to `appended_dir` by earlier batch runs."""
+    master = read_table(spark, data_dir, "master_index")
+    if appended_dir is None:
+        return master
+    try:
+        appended = spark.read.schema(master.schema).option("header", True).csv(appended_dir)
+    except AnalysisException as e:
+        if "PATH_NOT_FOUND" not in str(e):
+            raise
+        return master
+    return master.unionByName(appended)
+
+
+def _batch_parts(spark: SparkSession, data_dir: str, start: int, end: int | None, appended_dir: str | None = None):
     recs = _slice_records(spark, data_dir, start, end)
-    done = archive.done_records(read_table(spark, data_dir, "master_index")).withColumn("_done", F.lit(True))
+    done = archive.done_records(master_table(spark, data_dir, appended_dir)).withColumn("_done", F.lit(True))
     status = archive.record_status(read_table(spark, data_dir, "download_outcomes"))
     marked = recs.join(done, "na_id", "left").join(status.select("na_id", "status"), "na_id", "left")
     return marked
 
 
 def run_asset_batch_rows(
-    spark: SparkSession, data_dir: str, start: int = 0, end: int | None = None
+    spark: SparkSession, data_dir: str, start: int = 0, end: int | None = None, appended_dir: str | None = None
 ) -> DataFrame:
     """Master index rows for the records a batch processes."""
-    marked = _batch_parts(spark, data_dir, start, end)
+    marked = _batch_parts(spark, data_dir, start, end, appended_dir)
     todo = marked.where(F.col("_done").isNull() & F.col("status").isNotNull())
     cov = ocr_coverage(spark, data_dir)
     rows = todo.join(cov, "na_id", "left")
@@ -149,8 +164,10 @@ def run_asset_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_asset_batch_rows(spark, data_dir, 0, None)
 
 
-def batch_counters(spark: SparkSession, data_dir: str, start: int = 0, end: int | None = None) -> DataFrame:
-    marked = _batch_parts(spark, data_dir, start, end)
+def batch_counters(
+    spark: SparkSession, data_dir: str, start: int = 0, end: int | None = None, appended_dir: str | None = None
+) -> DataFrame:
+    marked = _batch_parts(spark, data_dir, start, end, appended_dir)
     skipped = F.col("_done").isNotNull()
     processed = ~skipped & F.col("status").isNotNull()
     ok = F.col("status").isin("success", "no_digital_objects")
@@ -241,10 +258,16 @@ def run_asset_batch_job(
     """Append the batch's rows to the master index (CSV directory) and store per-record documents.
 
     Appending adds part files and never rewrites earlier ones; each part
-    file carries its own header line. Returns the batch counters.
+    file carries its own header line. Rows appended by earlier runs count
+    as done, so a rerun after a stop adds only records still pending or
+    retried (no_record). Everything that reads the master index (the
+    counters, a one-row result, and the per-record documents) is done
+    before the append, which is the last step. Returns the batch counters.
     """
-    batch = run_asset_batch_rows(spark, data_dir, start, end)
     out = master_dir.rstrip("/")
-    batch.write.mode("append").option("header", True).option("emptyValue", "").csv(f"{out}/master_index")
+    appended = f"{out}/master_index"
+    counters = batch_counters(spark, data_dir, start, end, appended).collect()
+    batch = materialized(run_asset_batch_rows(spark, data_dir, start, end, appended))
     write_json_lines(batch, f"{out}/records", mode="append")
-    return batch_counters(spark, data_dir, start, end)
+    master_rows(batch).write.mode("append").option("header", True).option("emptyValue", "").csv(appended)
+    return spark.createDataFrame(counters)
