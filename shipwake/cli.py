@@ -1,7 +1,7 @@
 """Run one of the writing jobs from the command line.
 
-    spark-submit -m shipwake.cli JOB DATA_DIR OUT_DIR
     python -m shipwake.cli JOB DATA_DIR OUT_DIR
+    spark-submit --py-files shipwake.zip shipwake/cli.py JOB DATA_DIR OUT_DIR
 
 DATA_DIR holds the input tables as `<name>.parquet`; OUT_DIR receives the
 job's outputs. The session comes from `SparkSession.builder.getOrCreate()`,
