@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from shipwake.plans import catalog_sql as _csql
 from shipwake.plans.catalog_sql import D, S, W, utrim
 
 PAGES = """pages AS (
@@ -218,3 +219,18 @@ APPEND_MASTER_INDEX = f"""WITH {BATCH}, {HISTORY}
 SELECT coalesce(h.na_id, trim(b.na_id)) AS na_id, coalesce(b.download_status, h.best_status) AS download_status,
        b.na_id IS NOT NULL AS from_new_batch, CAST(coalesce(h.n_rows, 0) AS BIGINT) AS n_prior_rows
 FROM hist h FULL OUTER JOIN batch b ON h.na_id = trim(b.na_id)"""
+
+# Catalog index and search index compared record by record.
+CATALOG_API_RECONCILE = f"""WITH cat AS (WITH {_csql.INDEX} SELECT * FROM idx),
+api AS (WITH {INDEX} SELECT * FROM idx),
+c AS (
+  SELECT naid, arg_min(n_images, (file_name, line_no)) AS c_images, arg_min(start_date, (file_name, line_no)) AS c_start,
+         arg_min(ship_name, (file_name, line_no)) AS catalog_ship
+  FROM cat GROUP BY naid),
+s AS (
+  SELECT TRY_CAST(na_id AS BIGINT) AS naid, arg_min(num_images, index_pos) AS s_images,
+         arg_min(start_date, index_pos) AS s_start, arg_min(ship_name, index_pos) AS search_ship
+  FROM api WHERE TRY_CAST(na_id AS BIGINT) IS NOT NULL GROUP BY 1)
+SELECT coalesce(c.naid, s.naid) AS naid, c.naid IS NOT NULL AS in_catalog, s.naid IS NOT NULL AS in_search,
+       c_images = s_images AS same_images, c_start = s_start AS same_start, catalog_ship, search_ship
+FROM c FULL OUTER JOIN s ON c.naid = s.naid"""

@@ -7,6 +7,8 @@ Unicode word, digit and space classes the titles are read with.
 
 from __future__ import annotations
 
+from shipwake.plans import observations_sql as _osql
+
 W = r"[\p{L}\p{Nd}\p{M}\p{Pc}]"
 D = r"\p{Nd}"
 S = r"[\s\x{0B}\x{85}\p{Z}]"
@@ -187,3 +189,20 @@ SELECT naid, arg_min(file_name, (file_name, line_no)) AS file_name, arg_min(line
        arg_min(end_date, (file_name, line_no)) AS end_date, arg_min(n_images, (file_name, line_no)) AS n_images,
        count(*) AS n_copies
 FROM idx GROUP BY naid"""
+
+# Catalog records and observed ships matched on a normalised name and year.
+SHIP_ARCHIVE_CROSSWALK = f"""WITH cat AS (WITH {INDEX} SELECT * FROM idx),
+obs AS (WITH {_osql.CLEAN} SELECT * FROM clean),
+c AS (
+  SELECT trim(regexp_replace(lower(regexp_replace(ship_name, '^USS ', '')), '{S}+', ' ', 'g')) AS name_key,
+         TRY_CAST(substr(start_date, 1, 4) AS INTEGER) AS year, naid, ship_name
+  FROM cat),
+ck AS (SELECT name_key, year, count(DISTINCT naid) AS n_records, min(ship_name) AS catalog_ship FROM c GROUP BY name_key, year),
+ok AS (
+  SELECT lower(replace(ship, '_', ' ')) AS name_key, CAST(year(dt) AS INTEGER) AS year,
+         count(*) AS n_obs_rows, min(ship) AS obs_ship
+  FROM obs WHERE dt IS NOT NULL GROUP BY 1, 2)
+SELECT coalesce(ck.name_key, ok.name_key) AS name_key, coalesce(ck.year, ok.year) AS year,
+       CAST(coalesce(n_records, 0) AS BIGINT) AS n_records, CAST(coalesce(n_obs_rows, 0) AS BIGINT) AS n_obs_rows,
+       catalog_ship, obs_ship
+FROM ck FULL OUTER JOIN ok ON ck.name_key IS NOT DISTINCT FROM ok.name_key AND ck.year IS NOT DISTINCT FROM ok.year"""

@@ -74,6 +74,8 @@ CASES = [
     ("run_asset_batch", archive.run_asset_batch, asql.RUN_ASSET_BATCH),
     ("batch_counters", archive.batch_counters, asql.BATCH_COUNTERS),
     ("append_master_index", archive.append_master_index, asql.APPEND_MASTER_INDEX),
+    ("ship_archive_crosswalk", catalog.ship_archive_crosswalk, csql.SHIP_ARCHIVE_CROSSWALK),
+    ("catalog_api_reconcile", archive.catalog_api_reconcile, asql.CATALOG_API_RECONCILE),
 ]
 
 
