@@ -12,12 +12,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shipwake.functions import objects, titles
+from shipwake.operators.staging import computed_once
 from shipwake.schema import CATALOG_LINE, DEFAULT_RECORD_URL_PREFIX, RECORD_GROUP, SHIP_LOG_SERIES
 
 
 def parse_lines(lines: DataFrame, text: str = "value") -> DataFrame:
-    """Add `rec` (the record struct, null on any error) to each line."""
-    return lines.withColumn("rec", F.from_json(F.col(text), CATALOG_LINE)["record"])
+    """Add `rec` (the record struct, null on any error) to each line, parsing each line once."""
+    return computed_once(lines, "rec", F.from_json(F.col(text), CATALOG_LINE)["record"])
 
 
 def series_naid(rec: Column) -> Column:

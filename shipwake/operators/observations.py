@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from shipwake.functions.geo import planar_jump_nm
 from shipwake.functions.numbers import safe_double
 from shipwake.functions.timeparse import as_instant, at_log_hour, log_date, log_epoch_hour, log_hour
+from shipwake.operators.staging import computed_once
 from shipwake.operators.sequence import SLOT, add_slot, bucket_window, with_previous, with_recent_previous
 from shipwake.schema import NUMERIC_COLUMNS
 
@@ -46,23 +47,18 @@ def parse_observations(raw: DataFrame) -> DataFrame:
     columns as DOUBLE in place of their text, temp_dry_flag, and the day
     bucket used by the ordered scans. Other text columns are unchanged.
     """
-    typed = raw.withColumns(
+    stamped = raw.withColumns({"_log_date": log_date(F.col("date")), "_log_hour": log_hour(F.col("hour"))})
+    d, h = F.col("_log_date"), F.col("_log_hour")
+    stamped = stamped.withColumn("datetime", at_log_hour(d, h))
+    # rows are split on eh (with and without time): keep that split from re-parsing date and hour
+    stamped = computed_once(stamped, "eh", log_epoch_hour(d, h)).drop("_log_date", "_log_hour")
+    typed = stamped.withColumns(
         {
-            "_log_date": log_date(F.col("date")),
-            "_log_hour": log_hour(F.col("hour")),
             "at_anchor": F.col("distance").eqNullSafe("a"),
             "speed": safe_double("distance"),
             **{c: safe_double(c) for c in NUMERIC_COLUMNS},
         }
-    )
-    d, h = F.col("_log_date"), F.col("_log_hour")
-    typed = typed.withColumns(
-        {
-            "datetime": at_log_hour(d, h),
-            "eh": log_epoch_hour(d, h),
-            "temp_dry_flag": temp_dry_flag("temp_dry"),
-        }
-    ).drop("_log_date", "_log_hour")
+    ).withColumn("temp_dry_flag", temp_dry_flag("temp_dry"))
     return add_slot(typed.withColumn(BUCKET, F.floor(F.col("eh") / HOURS_PER_BUCKET)), BUCKET)
 
 

@@ -10,11 +10,11 @@ from shipwake.operators import catalog
 from shipwake.plans.observations import cleaned
 from shipwake.schema import DEFAULT_RECORD_URL_PREFIX
 from shipwake.sinks.writers import write_csv, write_parquet
-from shipwake.sources.tables import read_table
+from shipwake.sources.tables import read_spread_table
 
 
 def parsed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return catalog.parse_lines(read_table(spark, data_dir, "catalog_lines"))
+    return catalog.parse_lines(read_spread_table(spark, data_dir, "catalog_lines", "file_name", "line_no"))
 
 
 def _records(spark: SparkSession, data_dir: str) -> DataFrame:
