@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.errors import PySparkNotImplementedError
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -25,8 +26,13 @@ def spread_over_cores(df: DataFrame, *keys: str) -> DataFrame:
     already has at least as many splits as cores and is returned unchanged,
     with no shuffle.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except (AttributeError, NotImplementedError, PySparkNotImplementedError):
+        # a session without direct access to the plan's splits: leave the table as is
+        return df
+    if splits >= cores:
         return df
     return df.repartition(cores, *keys)
 
