@@ -105,3 +105,14 @@ def test_asset_batch_rerun_adds_only_retries(spark, sf001):
     assert second.n_success + second.n_failed == retries
     assert spark.read.option("header", True).csv(os.path.join(out, "master_index")).count() == n1 + retries
     assert second.n_skipped == first.n_skipped + n1 - retries
+
+
+def test_catalog_json_is_parsed_once(spark, sf001):
+    text = plan_text(catalog.build_catalog_index(spark, sf001))
+    assert text.count("from_json(") == 1
+
+
+def test_log_file_lines_are_split_once(spark, sf001):
+    text = plan_text(logfiles.ingest_log_files(spark, sf001))
+    # the whole-file split into lines (decode, then split on line ends) appears in one place only
+    assert text.count("makeValid()") == 1
