@@ -14,7 +14,7 @@ from shipwake.functions.timeparse import as_instant, log_instant
 from shipwake.operators import observations as obs
 from shipwake.operators import summary
 from shipwake.schema import NUMERIC_COLUMNS
-from shipwake.sinks.writers import write_json_report, write_parquet
+from shipwake.sinks.writers import materialized, write_json_report, write_parquet
 from shipwake.sources.tables import read_spread_table
 
 
@@ -118,8 +118,13 @@ def dedup_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ship_hour_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Breaks of more than six hours between consecutive kept hours of a ship."""
-    kept = obs.keep_first_timed(obs.parse_observations(raw_observations(spark, data_dir)))
+    """Breaks of more than six hours between consecutive kept hours of a ship.
+
+    The previous kept hour may lie any distance back, so the scan carries
+    each day's last hour forward; it reads the kept rows twice, from a
+    stored copy.
+    """
+    kept = materialized(obs.keep_first_timed(obs.parse_observations(raw_observations(spark, data_dir))))
     return obs.hour_gaps(kept, min_hours=6)
 
 
