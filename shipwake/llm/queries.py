@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shipwake.llm import near_text, ngrams, repeats
+from shipwake.llm import near_text, ngrams, pieces, records, repeats
 from shipwake.sources.tables import read_table
 
 
@@ -30,3 +32,18 @@ def repeated_strings(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of every document without the 200-byte strings that occur again anywhere."""
     rest = repeats.without_repeats(read_table(spark, data_dir, "documents"), ["doc_id"])
     return rest.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("rest", 256).alias("kept_sha256"))
+
+
+def tokenizer_file(name: str) -> str:
+    """A file of the folder that TOKENIZER_DIR names on every machine."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
+def token_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Place and checksum of every document's token ids, read back from binary record files."""
+    return records.record_checksums(read_table(spark, data_dir, "documents"), tokenizer_file("byte_bpe_50k.json"))
+
+
+def piece_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """SentencePiece ids of every document, checked against the SentencePiece library and decoded again."""
+    return pieces.encode_pieces(read_table(spark, data_dir, "documents"), tokenizer_file("piece_bpe_32k.model"), ["doc_id"], check=True)
