@@ -19,13 +19,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shipwake.llm.store import new_folder, open_store, read_file, stored, write_file
+from shipwake.llm.store import beside_text, new_folder, open_store, read_file, stored, write_file
 from shipwake.llm.text import U64, mix, text_slices, word_hashes
 
 START, END = U64(0x5A0E1D3C9B874F21), U64(0xC3D2E1F0A5B49687)
 HALF = U64(32)
 BUCKET_BYTES = 1 << 24  # training text to a bucket of the model
-FLUSH = 1 << 22  # words counted at a time in a task
+FLUSH = 3 << 20  # words counted at a time in a task
 
 
 def token_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -286,7 +286,7 @@ def _score(folder: str):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = Model(folder)
         for batch in batches:
-            for row, data, offsets in text_slices(batch.column(0), 1 << 23):
+            for row, data, offsets in text_slices(batch.column(0), 1 << 22):
                 out = model.score(data, offsets)
                 kept = [c.slice(row, len(offsets) - 1) for c in batch.columns[1:]]
                 tokens = pa.array(np.full(len(offsets) - 1, model.tokens))
@@ -308,4 +308,4 @@ def score(docs: DataFrame, model: str, keep: list[str]) -> DataFrame:
     columns = docs.select(*keep)
     shape = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in columns.schema)
     values = "n_tokens long, n_known long, base_score double, score double, train_tokens long, perplexity double"
-    return docs.select("text", *keep).mapInArrow(_score(model), f"{shape}, {values}")
+    return beside_text(docs, keep).mapInArrow(_score(model), f"{shape}, {values}")

@@ -16,6 +16,7 @@ import sentencepiece
 from pyspark.sql import DataFrame
 from tokenizers import AddedToken, Regex, Tokenizer, decoders, models, normalizers, pre_tokenizers
 
+from shipwake.llm.store import beside_text
 from shipwake.llm.text import text_slices
 from shipwake.llm.tokens import WordEncoder
 
@@ -177,7 +178,7 @@ def encode_pieces(docs: DataFrame, model: str, keep: list[str], check: bool = Fa
     """
     kept = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.select(*keep).schema)
     checks = ", parity boolean, restored boolean" if check else ""
-    return docs.select("text", *keep).mapInArrow(_encode(model, check), f"{kept}, ids array<int>, n_tokens long{checks}")
+    return beside_text(docs, keep).mapInArrow(_encode(model, check), f"{kept}, ids array<int>, n_tokens long{checks}")
 
 
 def _decode(path: str):

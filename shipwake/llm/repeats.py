@@ -26,7 +26,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shipwake.llm.store import new_folder, read_file, write_file
+from shipwake.llm.store import beside_text, new_folder, read_file, write_file
 from shipwake.llm.text import U64, prefix_hashes, range_hashes, text_slices, window_hashes
 
 SLICE_BYTES = 1 << 22
@@ -225,7 +225,7 @@ def without_repeats(docs: DataFrame, keep: list[str], length: int = 200, charact
     bits = max(0, int(np.ceil(np.log2(max(size, 1) / BUCKET_BYTES))))
     shape = "slice string, bucket long, packed binary"
     # every pass must see the same slices, so all read the same columns
-    rows = docs.select("text", *keep)
+    rows = beside_text(docs, keep)
     for of in PASSES:
         sent = rows.mapInArrow(_sent(of, bits, length, folder), shape)
         shared = sent.groupBy("bucket").applyInArrow(_shared, shape)

@@ -2,10 +2,24 @@
 
 from __future__ import annotations
 
+import os
+import shutil
+import tempfile
 import uuid
 
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+
+def share_package(spark: SparkSession) -> None:
+    """Send this package to the executors, once per application, so that tasks find it wherever they run."""
+    context = spark.sparkContext
+    if context.getLocalProperty("shipwake.shared") != context.applicationId:
+        root = os.path.dirname(os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
+        archive = os.path.join(tempfile.mkdtemp(prefix="package-"), "shipwake")
+        context.addPyFile(shutil.make_archive(archive, "zip", root, "shipwake"))
+        context.setLocalProperty("shipwake.shared", context.applicationId)
 
 
 def new_folder(spark: SparkSession, name: str) -> str:
@@ -21,6 +35,11 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def beside_text(docs: DataFrame, keep: list[str]) -> DataFrame:
+    """The text under a name of its own, then the columns to keep (the text itself may be one of them)."""
+    return docs.select(F.col("text").alias("whole text"), *keep)
+
+
 def open_store(path: str) -> tuple[fs.FileSystem, str]:
     """File system and plain path of a folder, for reading and writing raw files inside tasks."""
     if path.startswith("file:"):
