@@ -75,7 +75,7 @@ class PieceModel:
     def words_stand_alone(self) -> bool:
         """Whether a word's ids never depend on the words around it."""
         plain = not self.characters and not self.trims and self.byte_fallback
-        return plain and not any(MARK in text.lstrip(MARK) or kind == USER_DEFINED for text, _, kind in self.pieces)
+        return plain and not any(MARK in text.lstrip(MARK) or "\n" in text or kind == USER_DEFINED for text, _, kind in self.pieces)
 
     def merges(self) -> list[tuple[str, str]]:
         """Pairs of pieces that join to a piece, best piece first."""
@@ -122,7 +122,7 @@ class PieceEncoder:
         self.by_word = None
         if self.model.words_stand_alone():
             sizes = [1 if kind == BYTE else len(text.replace(MARK, " ").encode()) for text, _, kind in self.model.pieces]
-            self.by_word = WordEncoder(self.model.tokenizer(leading_space=False), np.array(sizes))
+            self.by_word = WordEncoder(self.model.tokenizer(leading_space=False), np.array(sizes), marks=False)
 
     def encode(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts in a row, and where each text's begin (one more at the end)."""

@@ -57,7 +57,7 @@ def byte_level_encoder(path: str) -> WordEncoder:
     """Encoder for a byte-level BPE file, which writes each byte of a text as one character."""
     tokenizer = Tokenizer.from_file(path)
     tokenizer.encode_special_tokens = True
-    return WordEncoder(tokenizer, np.array([len(tokenizer.id_to_token(i) or "") for i in range(tokenizer.get_vocab_size())]))
+    return WordEncoder(tokenizer, np.array([len(tokenizer.id_to_token(i) or "") for i in range(tokenizer.get_vocab_size())]), marks=True)
 
 
 def _write(folder: str, tokenizer: str, end: int):

@@ -1,9 +1,9 @@
 """Token ids of many texts at once with the tokenizers library.
 
-Words repeat, and a byte-pair or unigram tokenizer that never joins text
-across the space before a word gives a word the same ids wherever it stands.
-So each distinct word goes through the library once per task, and its ids
-are copied to all places. The ids are those of the whole text.
+Words repeat, and a tokenizer that never joins text across the white space
+before a word gives a word the same ids wherever it stands. So each distinct
+word goes through the library once per worker, and its ids are copied to all
+places. The ids are those of the whole text.
 """
 
 from __future__ import annotations
@@ -17,14 +17,39 @@ from shipwake.llm.text import SPACE, U64, prefix_hashes, range_hashes
 
 JOINED = 400  # words given to the library as one text
 MOST_WORDS = 1_500_000  # remembered at a time
+ALNUM = np.zeros(256, bool)
+ALNUM[[*b"0123456789ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz"]] = True
+MARK = np.zeros(256, bool)
+MARK[33:127] = ~ALNUM[33:127]
+
+
+def word_starts(data: np.ndarray, offsets: np.ndarray, marks: bool) -> np.ndarray:
+    """Where a text can be cut into parts that a tokenizer treats alike alone and in place.
+
+    A part starts with the white space that follows an ASCII character, or
+    after a line break that stands alone; with `marks`, also with the
+    punctuation that follows an ASCII letter or digit.
+    """
+    solid = (data < 128) & ~SPACE[data]
+    opens = np.zeros(len(data), bool)
+    opens[1:] = SPACE[data[1:]] & solid[:-1]
+    opens[2:] |= (data[1:-1] == 10) & solid[:-2] & ~SPACE[data[2:]]
+    if marks:
+        opens[1:] |= MARK[data[1:]] & ALNUM[data[:-1]]
+    opens[offsets[:-1][offsets[:-1] < len(data)]] = True
+    return np.flatnonzero(opens)
 
 
 class WordEncoder:
-    """Encodes texts word by word; `sizes` gives the bytes of text that each id stands for."""
+    """Encodes texts word by word.
 
-    def __init__(self, tokenizer: Tokenizer, sizes: np.ndarray):
+    `sizes` gives the bytes of text that each id stands for; `marks` tells
+    whether the tokenizer always separates words from punctuation.
+    """
+
+    def __init__(self, tokenizer: Tokenizer, sizes: np.ndarray, marks: bool):
         os.environ["TOKENIZERS_PARALLELISM"] = "true"
-        self.tokenizer, self.sizes = tokenizer, sizes
+        self.tokenizer, self.sizes, self.marks = tokenizer, sizes, marks
         self.forget()
 
     def forget(self) -> None:
@@ -33,39 +58,41 @@ class WordEncoder:
     def whole(self, texts: list[str]) -> list[np.ndarray]:
         return [np.array(x.ids, np.uint32) for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
-    def words(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-        """Ids of all words in a row, and how many each has."""
-        counts = np.zeros(len(words), np.int64)
-        # a word may follow another in one text if it starts with a space and the other does not end in one
-        joins = np.array([w[0] == 32 and w[-1] < 128 and not SPACE[w[-1]] for w in words], bool)
-        groups = [*np.split(np.flatnonzero(joins), range(JOINED, joins.sum(), JOINED)), *np.flatnonzero(~joins)[:, None]]
-        groups = [g for g in groups if len(g)]
-        found = self.whole([b"".join([words[i] for i in g]).decode() for g in groups])
-        parts: list = [None] * len(words)
-        for group, ids in zip(groups, found):
-            if len(group) == 1:
-                parts[group[0]] = ids
-                continue
-            ends = np.cumsum([len(words[i]) for i in group])
-            reached = np.cumsum(self.sizes[ids])
+    def words(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Ids of all words, and for each word where its ids begin and how many it has."""
+        size = np.array([len(w) for w in words])
+        last = np.array([w[-1] for w in words])
+        # a word may follow another in one text if it starts with a space and the other ends in a visible ASCII character
+        joins = np.array([w[0] == 32 for w in words]) & (last < 128) & ~SPACE[last]
+        joined = np.flatnonzero(joins)
+        groups = [joined[i : i + JOINED] for i in range(0, len(joined), JOINED)]
+        found = self.whole([b"".join([words[i] for i in g.tolist()]).decode() for g in groups])
+        alone = [np.flatnonzero(~joins)]
+        ids, n, at, base = [], np.zeros(len(words), np.int64), np.zeros(len(words), np.int64), 0
+        for group, own in zip(groups, found):
+            ends = np.cumsum(size[group])
+            reached = np.cumsum(self.sizes[own])
             cut = np.searchsorted(reached, ends) + 1
-            if cut[-1] != len(ids) or (reached[cut - 1] != ends).any():
-                pieces = self.whole([words[i].decode() for i in group])
-            else:
-                pieces = np.split(ids, cut[:-1])
-            for i, piece in zip(group, pieces):
-                parts[i] = piece
-        counts[:] = [len(x) for x in parts]
-        return np.concatenate(parts) if parts else np.zeros(0, np.uint32), counts
+            if cut[-1] != len(own) or (reached[cut - 1] != ends).any():
+                alone.append(group)
+                continue
+            n[group] = np.diff(cut, prepend=0)
+            at[group] = base + cut - n[group]
+            ids.append(own)
+            base += len(own)
+        rest = np.concatenate(alone)
+        if len(rest):
+            own = self.whole([words[i].decode() for i in rest.tolist()])
+            n[rest] = [len(x) for x in own]
+            at[rest] = base + np.cumsum(n[rest]) - n[rest]
+            ids += own
+        return np.concatenate(ids), at, n
 
     def encode(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts in a row, and where each text's begin (one more at the end)."""
         if not len(data):
             return np.zeros(0, np.uint32), np.zeros(len(offsets), np.int64)
-        opens = np.zeros(len(data), bool)
-        opens[1:] = (data[1:] == 32) & (data[:-1] < 128) & ~SPACE[data[:-1]]
-        opens[offsets[:-1][offsets[:-1] < len(data)]] = True
-        start = np.flatnonzero(opens)
+        start = word_starts(data, offsets, self.marks)
         end = np.r_[start[1:], len(data)]
         h, first, back = np.unique(range_hashes(prefix_hashes(data), start, end), return_index=True, return_inverse=True)
         if len(self.known) > MOST_WORDS:
@@ -76,9 +103,9 @@ class WordEncoder:
             new = self.known[np.minimum(at, len(self.known) - 1)] != h
         if new.any():
             raw = data.tobytes()
-            ids, n = self.words([raw[i:j] for i, j in zip(start[first[new]].tolist(), end[first[new]].tolist())])
+            ids, at, n = self.words([raw[i:j] for i, j in zip(start[first[new]].tolist(), end[first[new]].tolist())])
             where = np.searchsorted(self.known, h[new])
-            self.at = np.insert(self.at, where, len(self.ids) + np.cumsum(n) - n)
+            self.at = np.insert(self.at, where, len(self.ids) + at)
             self.n = np.insert(self.n, where, n)
             self.known = np.insert(self.known, where, h[new])
             self.ids = np.concatenate([self.ids, ids])
