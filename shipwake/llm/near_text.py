@@ -213,7 +213,8 @@ def near_text_groups(docs: DataFrame, settings: NearText = NearText()) -> DataFr
     members = stored(members.join(leaders, "band"), "members")
     pairs = stored(members.filter("a != doc_id").select("a", F.col("doc_id").alias("b")).distinct(), "pairs")
     needed = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct()
-    texts = stored(docs.join(needed, "doc_id", "left_semi"), "texts")
+    # a merge join at any size: few documents needed must not mean another plan than many
+    texts = stored(docs.join(needed.hint("merge"), "doc_id", "left_semi"), "texts")
 
     def verified(pairs: DataFrame) -> DataFrame:
         a, b = (texts.select(F.col("doc_id").alias(x), F.col("text").alias(f"text_{x}")) for x in "ab")
