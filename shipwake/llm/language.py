@@ -139,18 +139,13 @@ def learn(docs: DataFrame, most: int = 20_000) -> LanguageModel:
 def _label(shared):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model: LanguageModel = shared.value
-        for batch in batches:
-            parts, n = [], 0
-            firsts = [np.zeros(1, np.int64)]
-            for _, data, offsets in text_slices(batch.column(0)):
-                scores, script, first = model.word_scores(data, offsets) if model.names else (np.zeros((0, 0)), np.zeros(0, int), offsets * 0)
-                parts.append((scores, script))
-                firsts.append(first[1:] + n)
-                n += len(scores)
-            first = np.concatenate(firsts)
+        for batch, data, offsets in (
+            (batch.slice(row, len(offsets) - 1), data, offsets) for batch in batches for row, data, offsets in text_slices(batch.column(0), 1 << 22)
+        ):
             names, share, spans = [], [], []
-            if parts and model.names:
-                scores, script = (np.concatenate(x) for x in zip(*parts))
+            first, script, label = offsets * 0, np.zeros(0, int), np.zeros(0, int)
+            if model.names:
+                scores, script, first = model.word_scores(data, offsets)
                 label = model.labels(scores, first)
             for i in range(len(batch)):
                 low, high = first[i], first[i + 1]

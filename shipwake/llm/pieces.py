@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import struct
 from collections.abc import Iterator
-from functools import cache
+from functools import cache, cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -115,15 +115,23 @@ class PieceEncoder:
     """Encodes and decodes texts with the model in a file."""
 
     def __init__(self, path: str):
+        self.path = path
         with open(path, "rb") as f:
             self.model = PieceModel(f.read())
-        self.tokenizer = self.model.tokenizer()
-        self.reference = sentencepiece.SentencePieceProcessor(model_file=path)
         self.by_word = None
         if self.model.words_stand_alone():
             sizes = [1 if kind == BYTE else len(text.replace(MARK, " ").encode()) for text, _, kind in self.model.pieces]
             self.by_word = WordEncoder(self.model.tokenizer(leading_space=False), np.array(sizes), marks=False)
 
+    @cached_property
+    def tokenizer(self) -> Tokenizer:
+        """For decoding, and for encoding where words depend on each other."""
+        return self.model.tokenizer()
+
+    @cached_property
+    def reference(self) -> sentencepiece.SentencePieceProcessor:
+        return sentencepiece.SentencePieceProcessor(model_file=self.path)
+
     def encode(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts in a row, and where each text's begin (one more at the end)."""
         if self.by_word is None:

@@ -16,7 +16,7 @@ from tokenizers import Tokenizer
 from shipwake.llm.text import SPACE, U64, prefix_hashes, range_hashes
 
 JOINED = 400  # words given to the library as one text
-MOST_WORDS = 1_500_000  # remembered at a time
+MOST_WORDS = 1_000_000  # remembered at a time
 ALNUM = np.zeros(256, bool)
 ALNUM[[*b"0123456789ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz"]] = True
 MARK = np.zeros(256, bool)
