@@ -22,9 +22,9 @@ def planar_jump_nm(lat1: Column, lon1: Column, lat2: Column, lon2: Column) -> Co
 
 
 def haversine_nm(lat1: Column, lon1: Column, lat2: Column, lon2: Column) -> Column:
-    """Great-circle distance in nautical miles."""
+    """Great-circle distance in nautical miles, null where a position is not finite."""
     p1, p2 = F.radians(lat1), F.radians(lat2)
     dp = p2 - p1
     dl = F.radians(lon2 - lon1)
     a = F.sin(dp / 2) ** 2 + F.cos(p1) * F.cos(p2) * F.sin(dl / 2) ** 2
-    return 2 * EARTH_RADIUS_NM * F.asin(F.least(F.lit(1.0), F.sqrt(a)))
+    return F.when(~F.isnan(a), 2 * EARTH_RADIUS_NM * F.asin(F.least(F.lit(1.0), F.sqrt(a))))

@@ -51,11 +51,6 @@ def log_instant(date_text: Column, hour_text: Column) -> Column:
     return F.timestamp_seconds(log_epoch_hour(log_date(date_text), log_hour(hour_text)) * 3600)
 
 
-def epoch_hour(ts: Column) -> Column:
-    """Whole hours since 1970-01-01 00:00 of a naive timestamp (BIGINT)."""
-    return F.unix_date(F.to_date(ts)).cast("long") * 24 + F.hour(ts)
-
-
 def iso_seconds(ts: Column) -> Column:
     """Timestamp as text yyyy-MM-ddTHH:mm:ss."""
     return F.date_format(ts, "yyyy-MM-dd'T'HH:mm:ss")

@@ -97,7 +97,7 @@ def title_dates_iso(title: Column) -> tuple[Column, Column]:
     return start, end
 
 
-_API_SHIP = r"(?U)U\.?S\.?S\.?\s+([A-Za-z][A-Za-z\s\-]+)"
+_API_SHIP = r"(?U)U\.?S\.?S\.?\s+([A-Za-z][A-Za-z\s\-]*)"
 
 
 def ship_name_api(title: Column) -> Column:

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from shipwake.functions import objects, titles
 from shipwake.operators.staging import computed_once
@@ -17,8 +18,15 @@ from shipwake.schema import CATALOG_LINE, DEFAULT_RECORD_URL_PREFIX, RECORD_GROU
 
 
 def parse_lines(lines: DataFrame, text: str = "value") -> DataFrame:
-    """Add `rec` (the record struct, null on any error) to each line, parsing each line once."""
-    return computed_once(lines, "rec", F.from_json(F.col(text), CATALOG_LINE)["record"])
+    """Add `rec` (the record struct, null on any error) to each line, parsing each line once.
+
+    The parser stops at the end of the first value and would accept whatever
+    follows it, so a line is read as a list that must hold exactly one object.
+    """
+    line = F.col(text)
+    items = F.from_json(F.concat(F.lit("["), line, F.lit("]")), ArrayType(CATALOG_LINE), {"allowSingleQuotes": "false"})
+    one = F.filter(F.array(items), lambda x: (F.size(x) == 1) & F.rtrim(line).endswith("}"))
+    return computed_once(lines, "rec", F.get(F.get(one, 0), 0)["record"])
 
 
 def series_naid(rec: Column) -> Column:

@@ -38,10 +38,6 @@ def group_names(df: DataFrame) -> Column:
     return F.array_compact(F.array(*marks))
 
 
-def with_groups(clean: DataFrame) -> DataFrame:
-    return clean.withColumn("groups", group_names(clean))
-
-
 def edges(clean: DataFrame, period: str) -> DataFrame:
     """(ship, period, variable, count) over rows with datetime; period 'year' or 'decade'."""
     year = F.year("datetime")

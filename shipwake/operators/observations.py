@@ -13,7 +13,7 @@ from shipwake.functions.geo import planar_jump_nm
 from shipwake.functions.numbers import safe_double
 from shipwake.functions.timeparse import as_instant, at_log_hour, log_date, log_epoch_hour, log_hour
 from shipwake.operators.staging import computed_once
-from shipwake.operators.sequence import SLOT, add_slot, bucket_window, with_previous, with_recent_previous
+from shipwake.operators.sequence import SLOT, add_slot, with_previous, with_recent_previous
 from shipwake.schema import NUMERIC_COLUMNS
 
 BUCKET = "_bucket"
@@ -163,21 +163,15 @@ def clean_select(df: DataFrame) -> DataFrame:
     return df.select(*CLEAN_COLUMNS)
 
 
-def dedup_order_window():
-    return bucket_window(["ship"], BUCKET, ["eh", "row_seq"])
-
-
 def dedup_counts(parsed: DataFrame) -> DataFrame:
     """Rows before and after keep-first dedup, per ship that loses rows, plus a total row.
 
-    One pass over the ranked rows; a ship's null-time rows count as one kept row.
+    Rows are counted per ship-hour and the counts per ship, so nothing is
+    sorted and copies of one hour are added up before the shuffle. A ship's
+    rows without a time count as one hour.
     """
-    ranked = _first_per_group(parsed)
-    kept_timed = F.count_if(F.col("eh").isNotNull() & (F.col("_rn") == 1))
-    any_untimed = (F.count_if(F.col("eh").isNull()) > 0).cast("long")
-    per_ship = ranked.groupBy("ship").agg(
-        F.count(F.lit(1)).alias("before"), (kept_timed + any_untimed).alias("after")
-    )
+    hours = parsed.groupBy("ship", "eh").agg(F.count(F.lit(1)).alias("n"))
+    per_ship = hours.groupBy("ship").agg(F.sum("n").alias("before"), F.count(F.lit(1)).alias("after"))
     total = per_ship.agg(
         F.lit(None).cast("string").alias("ship"),
         F.coalesce(F.sum("before"), F.lit(0)).cast("long").alias("before"),

@@ -111,43 +111,6 @@ def with_recent_previous(
     return both.withColumns(prev).where(F.col("_copy") == 0).drop("_copy")
 
 
-def with_next(
-    df: DataFrame,
-    keys: Sequence[str],
-    bucket: str,
-    order: Sequence[str],
-    values: Sequence[str],
-    prefix: str = "next_",
-) -> DataFrame:
-    """Add `prefix + c` = value of c on the next row of the same key group.
-
-    Mirror of `with_previous`: each bucket takes the first row of the
-    following non-empty bucket.
-    """
-    df = add_slot(df, bucket)
-    fields = list(dict.fromkeys([*order, *values]))
-    heads = (
-        df.where(F.col(bucket).isNotNull())
-        .groupBy(*keys, bucket)
-        .agg(F.min(F.struct(*fields)).alias("_head"))
-    )
-    carry = heads.select(
-        *keys,
-        bucket,
-        F.lit(0).alias(SLOT),
-        F.lead("_head").over(Window.partitionBy(*keys).orderBy(bucket)).alias("_carry"),
-    )
-    joined = df.join(carry, [*keys, bucket, SLOT], "left")
-    w = bucket_window(keys, bucket, order)
-    last_in_bucket = F.lead(order[-1]).over(w).isNull()
-    nxt = {
-        prefix + c: F.when(last_in_bucket, F.col("_carry")[c]).otherwise(F.lead(c).over(w))
-        for c in fields
-        if c in values
-    }
-    return joined.withColumns(nxt).drop("_carry")
-
-
 def with_running_count(
     df: DataFrame,
     keys: Sequence[str],

@@ -222,7 +222,7 @@ def catalog_api_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
         "naid", F.col("n_images").alias("c_images"), F.col("start_date").alias("c_start"),
         F.col("ship_name").alias("catalog_ship"), F.lit(True).alias("in_catalog"),
     )
-    first = F.min_by(F.struct("num_images", "start_date", "ship_name"), F.col("index_pos"))
+    first = F.min_by(F.struct("num_images", "start_date", "ship_name"), F.struct("index_pos", "query_id"))
     api = (
         build_api_index(spark, data_dir)
         .withColumn("naid", F.col("na_id").try_cast("long"))

@@ -40,7 +40,7 @@ _OBJECT_COLS = f"""len(list_filter(objs, lambda o: {_IS_PDF})) > 0 AS has_pdf,
 API_OBJECTS = f"""WITH {PAGES}, o AS (SELECT query_id, page, pos, {_OBJECT_COLS} FROM hit_rows)
 SELECT query_id, page, pos, has_pdf, pdf_url, num_images, num_total_objects, master_images FROM o"""
 
-_API_SHIP = f"U\\.?S\\.?S\\.?{S}+([A-Za-z][A-Za-z\\s\\x{{0B}}\\x{{85}}\\p{{Z}}\\-]+)"
+_API_SHIP = f"U\\.?S\\.?S\\.?{S}+([A-Za-z][A-Za-z\\s\\x{{0B}}\\x{{85}}\\p{{Z}}\\-]*)"
 
 
 def ship_name_api(t: str) -> str:

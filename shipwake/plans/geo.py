@@ -7,18 +7,22 @@ from pyspark.sql import functions as F
 
 from shipwake.functions.timeparse import as_instant, iso_seconds
 from shipwake.operators import tracks
+from shipwake.operators.observations import BUCKET
 from shipwake.plans.observations import cleaned
 from shipwake.sinks.writers import materialized, write_json_lines, write_parquet
 
 
+TRACK_COLUMNS = ["row_seq", "ship", "datetime", "eh", BUCKET, "lat", "lon", "at_anchor", "coord_flag", "temp_dry_flag"]
+
+
 def stored_clean(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cleaned observations computed once for the multi-pass track scans."""
-    return materialized(cleaned(spark, data_dir))
+    """What tracks and the manifest need of the cleaned observations, computed once."""
+    return materialized(cleaned(spark, data_dir).select(*TRACK_COLUMNS))
 
 
 def segmented_from(clean: DataFrame) -> DataFrame:
     """Positioned rows with segment facts; the one-pass scan is stored before the running count."""
-    started = materialized(tracks.with_segment_starts(tracks.positioned(clean)))
+    started = materialized(tracks.with_segment_starts(tracks.positioned(clean.select(*TRACK_COLUMNS))))
     return tracks.with_segment_ids(started)
 
 
@@ -87,8 +91,10 @@ def run_build_geo_layers(spark: SparkSession, data_dir: str, out_dir: str) -> di
     root gives the combined layer, so nothing is written twice.
     """
     out = out_dir.rstrip("/")
-    clean = cleaned(spark, data_dir)
+    clean = materialized(cleaned(spark, data_dir))
     features = geojson_lines(point_features(clean))
+    # one task per ship and hash part, so that a ship gets a bounded number of files
+    features = features.repartition("ship", F.pmod(F.xxhash64("value"), F.lit(8)))
     features.write.mode("overwrite").partitionBy("ship").text(f"{out}/points")
     seg = segmented_from(clean)
     lines = tracks.track_lines(seg)

@@ -15,11 +15,11 @@ from shipwake.operators import observations as obs
 from shipwake.operators import summary
 from shipwake.schema import NUMERIC_COLUMNS
 from shipwake.sinks.writers import materialized, write_json_report, write_parquet
-from shipwake.sources.tables import read_spread_table
+from shipwake.sources.tables import read_table
 
 
 def raw_observations(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_spread_table(spark, data_dir, "obs_raw", "row_seq")
+    return read_table(spark, data_dir, "obs_raw")
 
 
 def _instant(df: DataFrame, col: str = "datetime") -> DataFrame:
@@ -124,7 +124,8 @@ def ship_hour_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     each day's last hour forward; it reads the kept rows twice, from a
     stored copy.
     """
-    kept = materialized(obs.keep_first_timed(obs.parse_observations(raw_observations(spark, data_dir))))
+    kept = obs.keep_first_timed(obs.parse_observations(raw_observations(spark, data_dir)))
+    kept = materialized(kept.select("row_seq", "ship", "datetime", "eh", obs.BUCKET))
     return obs.hour_gaps(kept, min_hours=6)
 
 

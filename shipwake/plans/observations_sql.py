@@ -257,7 +257,7 @@ seg AS (
   FROM starts
 ),
 legs AS (
-  SELECT *, CASE WHEN NOT seg_start THEN 2 * 3440.065 * asin(least(1.0, sqrt(
+  SELECT *, CASE WHEN NOT seg_start AND isfinite(p_lat) AND isfinite(p_lon) AND isfinite(n_lat) AND isfinite(n_lon) THEN 2 * 3440.065 * asin(least(1.0, sqrt(
       power(sin(radians(n_lat - p_lat) / 2), 2)
       + cos(radians(p_lat)) * cos(radians(n_lat)) * power(sin(radians(n_lon - p_lon) / 2), 2)))) END AS leg_nm
   FROM seg

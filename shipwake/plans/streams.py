@@ -8,9 +8,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shipwake.sinks.writers import work_dir
 from shipwake.sources.tables import read_table
 from shipwake.streaming import catalog_index, download_status, log_ingest, observation_dedup
-from shipwake.streaming.common import table_stream, work_dir
+from shipwake.streaming.common import table_stream
 
 
 def stream_catalog_index(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -37,19 +37,24 @@ def write_json_report(spark: SparkSession, stats: dict, path: str) -> None:
     spark.createDataFrame([(text,)], "value string").coalesce(1).write.mode("overwrite").text(path)
 
 
+def work_dir(spark: SparkSession, name: str) -> str:
+    """Path of a new folder for one run, on storage that all executors share.
+
+    It lies under `spark.checkpoint.dir`, or under the session's warehouse
+    folder where that is not set.
+    """
+    base = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.sql.warehouse.dir")
+    return f"{base.rstrip('/')}/{name}-{uuid.uuid4().hex}"
+
+
 def materialized(df: DataFrame) -> DataFrame:
     """`df` computed once, stored as Parquet under the session's checkpoint folder.
 
     For plans that read one costly intermediate several times, this runs
     the costly part a single time and cuts the lineage, so a lost executor
-    re-reads stored files instead of recomputing from the raw input. The
-    folder comes from the session (`spark.checkpoint.dir`, which must be
-    shared storage on a cluster); without one the plan is returned
-    unchanged, with the same result computed per use.
+    re-reads stored files instead of recomputing from the raw input. See
+    `work_dir` for the folder.
     """
-    base = df.sparkSession.sparkContext.getCheckpointDir()
-    if base is None:
-        return df
-    path = f"{base.rstrip('/')}/stored-{uuid.uuid4().hex}"
+    path = work_dir(df.sparkSession, "stored")
     write_parquet(df, path)
     return df.sparkSession.read.parquet(path)

@@ -82,10 +82,10 @@ def split_files(files: DataFrame) -> DataFrame:
     """Per file: header cells, non-blank data lines, their cells and the reject facts."""
     text = F.make_valid_utf8(F.col("content").cast("string"))
     text = F.regexp_replace(text, "^\ufeff", "")
-    lines = F.transform(F.split(text, "\n", -1), lambda s: F.regexp_replace(s, "\r$", ""))
-    df = files.select("path", lines.alias("_lines"))
-    header = F.split(F.get(F.col("_lines"), 0), "\t", -1)
-    data = F.filter(F.slice(F.col("_lines"), 2, F.greatest(F.size("_lines") - 1, F.lit(0))), lambda s: s != "")
+    lines = F.transform(F.split(text, "\n", -1), lambda s: F.regexp_replace(s, "\r\\z", ""))
+    df = files.select("path", F.filter(lines, lambda s: s != "").alias("_lines"))
+    header = F.split(F.coalesce(F.get(F.col("_lines"), 0), F.lit("")), "\t", -1)
+    data = F.slice(F.col("_lines"), 2, F.greatest(F.size("_lines") - 1, F.lit(0)))
     df = df.select("path", header.alias("header"), data.alias("data"))
     too_long = F.transform("data", lambda s: F.size(F.split(s, "\t", -1)) > F.size("header"))
     first_bad = F.array_position(too_long, True).cast("int")
@@ -114,7 +114,7 @@ def aligned_rows(split: DataFrame, columns: list[str] | None = None) -> DataFram
     The cell position of each canonical column is worked out once per file,
     before the lines are exploded.
     """
-    cols = columns or CANONICAL_COLUMNS
+    cols = CANONICAL_COLUMNS if columns is None else columns
     m = _canonical_map()
     canon = F.transform("header", lambda h: F.coalesce(F.try_element_at(m, h), F.lit("")))
     per_file = split.select(
@@ -151,7 +151,7 @@ def header_variants(files: DataFrame) -> DataFrame:
     """Distinct canonical column sets over all file headers."""
     m = _canonical_map()
     text = F.regexp_replace(F.make_valid_utf8(F.col("content").cast("string")), "^\ufeff", "")
-    first = F.regexp_replace(F.substring_index(text, "\n", 1), "\r$", "")
+    first = F.regexp_replace(F.regexp_extract(text, "^(?:\r?\n)*([^\n]*)", 1), "\r\\z", "")
     names = F.transform(F.split(first, "\t", -1), lambda h: F.coalesce(F.try_element_at(m, h), h))
     sets = files.select("path", F.array_sort(F.array_distinct(names)).alias("column_set"))
     return sets.groupBy("column_set").agg(F.count(F.lit(1)).alias("n_files"), F.min("path").alias("example_path"))

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from pyspark.errors import PySparkNotImplementedError
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -13,30 +12,3 @@ def table_path(data_dir: str, name: str) -> str:
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read table `name` stored as Parquet under `data_dir`."""
     return spark.read.parquet(table_path(data_dir, name))
-
-
-def spread_over_cores(df: DataFrame, *keys: str) -> DataFrame:
-    """Spread a table that has fewer input splits than the cluster has cores.
-
-    A Parquet file is split by row group, so a table written as one large
-    row group is scanned by a single task whatever the cluster size, and
-    the parsing that follows the scan runs in that task too. Such an input
-    is hashed on `keys` (a unique key, so parts come out even and the
-    split is the same on every run) over all cores first. A large table
-    already has at least as many splits as cores and is returned unchanged,
-    with no shuffle.
-    """
-    try:
-        cores = df.sparkSession.sparkContext.defaultParallelism
-        splits = df.rdd.getNumPartitions()
-    except (AttributeError, NotImplementedError, PySparkNotImplementedError):
-        # a session without direct access to the plan's splits: leave the table as is
-        return df
-    if splits >= cores:
-        return df
-    return df.repartition(cores, *keys)
-
-
-def read_spread_table(spark: SparkSession, data_dir: str, name: str, *keys: str) -> DataFrame:
-    """`read_table`, spread over the cores by `keys` when the table has few splits."""
-    return spread_over_cores(read_table(spark, data_dir, name), *keys)

@@ -7,21 +7,19 @@ replaces its own output instead of adding to it: each input row lands once.
 
 from __future__ import annotations
 
-import tempfile
-import uuid
-
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import LongType, StructField, StructType
 
 
 def table_stream(spark: SparkSession, data_dir: str, name: str, max_files: int | None = None) -> DataFrame:
-    """Stream over the Parquet table `name` of a data folder (new files are picked up as they land)."""
+    """Stream over the Parquet table `name` of a data folder, a file or a folder of part files."""
     schema = spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet").schema
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}.parquet")
+    reader = spark.readStream.schema(schema)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(data_dir)
+    # a pattern that only this table matches: the stream source takes a single file by pattern only
+    return reader.parquet(f"{data_dir.rstrip('/')}/{name}[.]parquet")
 
 
 def dir_stream(spark: SparkSession, path: str, schema, max_files: int | None = None) -> DataFrame:
@@ -32,20 +30,6 @@ def dir_stream(spark: SparkSession, path: str, schema, max_files: int | None = N
     return reader.parquet(path)
 
 
-def work_dir(spark: SparkSession, name: str) -> str:
-    """A new folder for one run's checkpoint and sinks, under spark.checkpoint.dir.
-
-    The checkpoint folder must be shared storage on a cluster; only a local
-    session without that setting falls back to a temporary folder.
-    """
-    base = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if not base:
-        if not spark.sparkContext.master.startswith("local"):
-            raise RuntimeError("spark.checkpoint.dir must name a shared folder for streaming jobs")
-        base = tempfile.mkdtemp(prefix="shipwake-")
-    return f"{base.rstrip('/')}/{name}-{uuid.uuid4().hex}"
-
-
 def write_batch(df: DataFrame, sink: str, batch_id: int) -> None:
     """Write one micro-batch's rows to its own folder, replacing any earlier attempt."""
     df.write.mode("overwrite").option("outputTimestampType", "TIMESTAMP_MICROS").parquet(
