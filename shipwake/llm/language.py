@@ -139,14 +139,15 @@ def learn(docs: DataFrame, most: int = 20_000) -> LanguageModel:
 def _label(shared):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model: LanguageModel = shared.value
-        for batch, data, offsets in (
-            (batch.slice(row, len(offsets) - 1), data, offsets) for batch in batches for row, data, offsets in text_slices(batch.column(0), 1 << 22)
-        ):
+        for batch in (batch.slice(row, len(offsets) - 1) for batch in batches for row, _, offsets in text_slices(batch.column(0), 1 << 22)):
             names, share, spans = [], [], []
-            first, script, label = offsets * 0, np.zeros(0, int), np.zeros(0, int)
+            first, script, label = np.zeros(len(batch) + 1, np.int64), np.zeros(0, int), np.zeros(0, int)
             if model.names:
-                scores, script, first = model.word_scores(data, offsets)
-                label = model.labels(scores, first)
+                # words are scored in small parts to save memory, then all texts are labelled together
+                scores, script, size = zip(*(model.word_scores(data, offsets) for _, data, offsets in text_slices(batch.column(0), 1 << 19)))
+                script = np.concatenate(script)
+                first = np.r_[0, np.cumsum(np.concatenate([np.diff(x) for x in size]))]
+                label = model.labels(np.concatenate(scores), first)
             for i in range(len(batch)):
                 low, high = first[i], first[i + 1]
                 own = label[low:high][script[low:high] > 0] if high > low else np.zeros(0, int)

@@ -19,6 +19,8 @@ which the next pass over the same slice reads.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from hashlib import blake2b
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
@@ -27,11 +29,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shipwake.llm.store import beside_text, new_folder, read_file, write_file
-from shipwake.llm.text import U64, prefix_hashes, range_hashes, text_slices, window_hashes
+from shipwake.llm.text import U64, text_slices, window_hashes
 
 SLICE_BYTES = 1 << 22
 BUCKET_BYTES = 1 << 24
-PLACE = U64(24)  # bits for the place of an anchor in its slice
+BLOCK = 1 << 18
+PLACE = U64(20)  # bits for the place of an anchor in its block
 PASSES = ("texts", "anchors", "strings")
 
 
@@ -78,7 +81,9 @@ class Slice:
 
     def texts(self) -> np.ndarray:
         """Hash of each text that is long enough to repeat, else 0."""
-        h = range_hashes(prefix_hashes(self.data), self.offsets[:-1], self.offsets[1:])
+        raw = memoryview(self.data)
+        codes = [blake2b(raw[i:j], digest_size=8).digest() for i, j in zip(self.offsets[:-1].tolist(), self.offsets[1:].tolist())]
+        h = np.frombuffer(b"".join(codes), U64)
         return np.where(np.diff(self.offsets) >= self.length, h | U64(1), U64(0))
 
     def copies(self) -> tuple[np.ndarray, np.ndarray]:
@@ -99,13 +104,13 @@ class Slice:
         if not len(start):
             return start, np.zeros(0, U64), start
         inner = window_hashes(self.data, half)
-        # within blocks short enough for the place, so that a text of any length works
-        step, places = 1 << int(PLACE), np.zeros(len(inner) - self.length + half, np.int64)
-        for i in range(0, len(places), step // 2):
-            part = inner[i : i + step]
+        # in blocks, to save memory and so that the place within a block stays short
+        width, places = self.length - half + 1, np.zeros(len(self.data) - self.length + 1, np.int32)
+        for i in range(0, len(places), BLOCK):
+            part = inner[i : i + BLOCK + width - 1]
             ranked = (part >> PLACE << PLACE) | np.arange(len(part), dtype=U64)
-            least = least_in_windows(ranked, self.length - half + 1)[: step // 2]
-            places[i : i + len(least)] = i + (least & U64(step - 1)).astype(np.int64)
+            least = least_in_windows(ranked, width)
+            places[i : i + len(least)] = i + (least & ((U64(1) << PLACE) - U64(1))).astype(np.int64)
         place = places[start]
         return start, inner[place], place
 
@@ -119,7 +124,7 @@ class Slice:
         start = start[np.repeat(again, np.diff(np.r_[new, len(start)]))]
         if not len(start):
             return start, np.zeros(0, U64)
-        return start, range_hashes(prefix_hashes(self.data), start, start + self.length)
+        return start, window_hashes(self.data, self.length)[start]
 
     def hashes(self, of: str) -> np.ndarray:
         h = self.texts() if of == "texts" else self.strings()[1] if of == "anchors" else self.candidates()[1]
@@ -143,7 +148,7 @@ def _slices(batches: Iterator[pa.RecordBatch], length: int, folder: str) -> Iter
     task = TaskContext.get().partitionId()
     for k, batch in enumerate(batches):
         for row, data, offsets in text_slices(batch.column(0), SLICE_BYTES):
-            sums = int(prefix_hashes(data)[-1]) ^ len(offsets)
+            sums = crc32(data) ^ len(offsets)
             yield batch.slice(row, len(offsets) - 1), Slice(f"{task}-{k}-{row}-{sums:x}", data, offsets, length, folder)
 
 

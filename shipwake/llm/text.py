@@ -39,7 +39,7 @@ def mix(h: np.ndarray) -> np.ndarray:
 def powers(n: int) -> tuple[np.ndarray, np.ndarray]:
     """BASE**i and BASE**-i modulo 2**64 for i < n."""
     if len(_powers["up"]) < n:
-        size = max(n, 1 << 20)
+        size = max(n, 1 << 19)
         for name, base in (("up", BASE), ("down", pow(BASE, -1, 1 << 64))):
             steps = np.full(size, base, U64)
             steps[0] = 1
@@ -61,14 +61,15 @@ def range_hashes(sums: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.nda
     return mix((sums[end] - sums[start]) * down[start])
 
 
-def window_hashes(data: np.ndarray, length: int) -> np.ndarray:
-    """Hash of every window of `length` bytes, by its first byte."""
-    n = len(data) - length + 1
-    if n <= 0:
-        return np.zeros(0, U64)
-    sums = prefix_hashes(data)
-    _, down = powers(n)
-    return mix((sums[length:] - sums[:n]) * down)
+def window_hashes(data: np.ndarray, length: int, block: int = 1 << 18) -> np.ndarray:
+    """Hash of every window of `length` bytes, by its first byte, worked out in blocks to save memory."""
+    out = np.zeros(max(len(data) - length + 1, 0), U64)
+    for i in range(0, len(out), block):
+        part = data[i : i + block + length - 1]
+        n = len(part) - length + 1
+        sums = prefix_hashes(part)
+        out[i : i + n] = mix((sums[length:] - sums[:n]) * powers(n)[1])
+    return out
 
 
 def text_slices(column: pa.Array | pa.ChunkedArray, max_bytes: int = 1 << 21) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
