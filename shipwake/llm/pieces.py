@@ -172,6 +172,8 @@ def _encode(path: str, check: bool):
                     columns["parity"] = pa.array(pieces.agrees(texts, lists))
                     columns["restored"] = pa.array([x == y for x, y in zip(decoded, texts)])
                 yield pa.RecordBatch.from_arrays([*own.columns[1:], *columns.values()], [*own.schema.names[1:], *columns])
+        if pieces.by_word:
+            pieces.by_word.forget()  # the worker may do other work next
 
     return run
 

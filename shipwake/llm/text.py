@@ -91,6 +91,8 @@ def text_slices(column: pa.Array | pa.ChunkedArray, max_bytes: int = 1 << 21) ->
         last = max(row + 1, int(np.searchsorted(ends, ends[row] + max_bytes, "right")) - 1)
         yield row, data[ends[row] : ends[last]], ends[row : last + 1] - ends[row]
         row = last
+    # Arrow keeps freed memory for itself otherwise, beside that of numpy
+    pa.default_memory_pool().release_unused()
 
 
 def word_hashes(data: np.ndarray, offsets: np.ndarray, lower: bool = False) -> tuple[np.ndarray, np.ndarray]:
