@@ -16,7 +16,7 @@ import json
 
 from pyspark.sql import SparkSession
 
-from shipwake.plans import archive, catalog, geo, graph, logfiles, observations
+from shipwake.plans import archive, catalog, geo, graph, logfiles, observations, studies
 
 JOBS = {
     "ingest-log-files": logfiles.run_ingest_log_files,
@@ -27,6 +27,7 @@ JOBS = {
     "catalog-index": catalog.run_build_catalog_index,
     "api-index": archive.run_build_api_index,
     "asset-batch": archive.run_asset_batch_job,
+    "text-index": studies.run_log_text_index,
 }
 
 
