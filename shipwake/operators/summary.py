@@ -71,19 +71,27 @@ def value_ranges(raw: DataFrame) -> DataFrame:
 
 
 def dataset_totals(clean: DataFrame) -> DataFrame:
-    """Headline totals of the cleaned, deduplicated table (one row)."""
-    n = F.count(F.lit(1))
-    anchored = F.count_if(F.col("at_anchor"))
-    row = clean.agg(
-        n.alias("n_rows"),
-        F.count_distinct("ship").alias("n_ships"),
-        F.count_distinct("source_file").alias("n_files"),
+    """Headline totals of the cleaned, deduplicated table (one row).
+
+    Rows are counted per ship and file first, so that the distinct counts
+    run over that small table.
+    """
+    files = clean.groupBy("ship", "source_file").agg(
+        F.count(F.lit(1)).alias("n_rows"),
         F.min("datetime").alias("min_datetime"),
         F.max("datetime").alias("max_datetime"),
-        anchored.alias("n_anchored"),
+        F.count_if(F.col("at_anchor")).alias("n_anchored"),
         F.count_if(F.col("coord_flag")).alias("n_coord_flags"),
         F.count_if(F.col("temp_dry_flag")).alias("n_temp_flags"),
     )
+    counts = ["n_rows", "n_anchored", "n_coord_flags", "n_temp_flags"]
+    row = files.agg(
+        F.count_distinct("ship").alias("n_ships"),
+        F.count_distinct("source_file").alias("n_files"),
+        F.min("min_datetime").alias("min_datetime"),
+        F.max("max_datetime").alias("max_datetime"),
+        *[F.coalesce(F.sum(c), F.lit(0)).cast("long").alias(c) for c in counts],
+    )
     return row.select(
         "n_rows", "n_ships", "n_files",
         as_instant(F.col("min_datetime")).alias("min_datetime"),
