@@ -110,6 +110,14 @@ def _count_shingles(k: int):
     return run
 
 
+def shingle_counts(docs: DataFrame, k: int) -> np.ndarray:
+    """Texts that have a shingle, for each of a fixed number of counters that all shingles share."""
+    counts = docs.select("text").mapInArrow(_count_shingles(k), "counter long, n long").groupBy("counter").agg(F.sum("n").alias("n")).toPandas()
+    total = np.zeros(COUNTERS)
+    total[counts["counter"]] = counts["n"]
+    return total
+
+
 def shingle_rarity(docs: DataFrame, k: int) -> np.ndarray:
     """Rarity from 0 to 1 for each of a fixed number of counters that all shingles share.
 
@@ -117,9 +125,7 @@ def shingle_rarity(docs: DataFrame, k: int) -> np.ndarray:
     texts at any table size, which is subtracted. Rarity is 1 up to one text
     in 1000 and falls with the logarithm to 0 at one in 100.
     """
-    counts = docs.select("text").mapInArrow(_count_shingles(k), "counter long, n long").groupBy("counter").agg(F.sum("n").alias("n")).toPandas()
-    total = np.zeros(COUNTERS)
-    total[counts["counter"]] = counts["n"]
+    total = shingle_counts(docs, k)
     n = max(docs.count(), 1)
     share = np.maximum(total - np.median(total), 0) / n
     return np.clip(-np.log10(np.maximum(share, 1e-3)) - 2, 0, 1).astype(np.float32)
@@ -152,6 +158,42 @@ def _signatures(rarity, s: NearText):
     return run
 
 
+def rarest(ids: np.ndarray, weight: np.ndarray, counts: np.ndarray, similarity: float) -> tuple[np.ndarray, np.ndarray]:
+    """The shingles of a text of which any similar text has at least one, rarest first, and the text's weight from each of them on.
+
+    Similar texts share at least `similarity` of the weight of each, so what
+    is left after these shingles is too little. The first shingle that two
+    texts share bounds what they share by the weight from there on.
+    """
+    order = np.lexsort((ids, counts[(ids % U64(COUNTERS)).astype(np.int64)]))
+    left = np.cumsum(weight[order][::-1])[::-1]
+    n = int((left >= left[0] * similarity * (1 - 1e-9)).sum())
+    return ids[order[:n]], left[:n]
+
+
+def _rarest(rarity, counts, s: NearText):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row, data, offsets in text_slices(batch.column(1)):
+                ids, times, first = shingle_sets(data, offsets, s.shingle)
+                w = weights(ids, times, rarity.value, s.idf_share)
+                some = np.flatnonzero(np.diff(first))
+                found = [rarest(ids[i:j], w[i:j], counts.value, s.similarity) for i, j in zip(first[some], first[some + 1])]
+                if found:
+                    size = [len(x) for x, _ in found]
+                    yield pa.RecordBatch.from_arrays(
+                        [
+                            batch.column(0).take(pa.array(np.repeat(row + some, size))),
+                            pa.array(np.concatenate([x for x, _ in found]).view(np.int64)),
+                            pa.array(np.concatenate([x for _, x in found])),
+                            pa.array(np.repeat([x[0] for _, x in found], size)),
+                        ],
+                        ["doc_id", "shingle", "left", "weight"],
+                    )
+
+    return run
+
+
 def _similar(rarity, s: NearText):
     def weighted(column) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         for _, data, offsets in text_slices(column):
@@ -193,10 +235,11 @@ def near_text_groups(docs: DataFrame, settings: NearText = NearText()) -> DataFr
 
     Equal texts are reduced to one first. Then each band's texts are compared
     with the first text of the band, which needs one comparison for each
-    member however large the band is. Texts of a band that are still in
-    different groups after that are compared with each other, where their
-    draws agree well enough to allow the similarity (four standard
-    deviations below it).
+    member however large the band is. Texts of bands that are still in
+    different groups after that are compared with each other where they share
+    one of their rarest shingles, which similar texts must, and where their
+    draws agree well enough to allow the similarity (four standard deviations
+    below it).
     """
     spark, s = docs.sparkSession, settings
     docs = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).filter("doc_id is not null")
@@ -223,12 +266,17 @@ def near_text_groups(docs: DataFrame, settings: NearText = NearText()) -> DataFr
 
     links = verified(pairs)
     group = components(links).withColumnRenamed("id", "doc_id")
-    apart = members.join(group, "doc_id", "left").select("band", "doc_id", "a", F.coalesce("component", "doc_id").alias("c"))
+    apart = members.join(group, "doc_id", "left").select("band", "doc_id", F.coalesce("component", "doc_id").alias("c"))
     mixed = apart.groupBy("band").agg(F.min("c").alias("low"), F.max("c").alias("high")).filter("low != high").select("band")
-    apart = stored(apart.join(mixed, "band"), "apart")
-    x = apart.select("band", F.col("doc_id").alias("a"), F.col("c").alias("ca"))
-    y = apart.select("band", F.col("doc_id").alias("b"), F.col("c").alias("cb"))
-    rest = x.join(y, "band").filter("ca != cb and a < b").select("a", "b").distinct().join(pairs, ["a", "b"], "left_anti")
+    apart = stored(apart.join(mixed, "band").select("doc_id", "c").distinct(), "apart")
+    apart_texts = stored(texts.join(apart.hint("merge"), "doc_id").select("doc_id", "text", "c"), "apart_texts")
+    counts = spark.sparkContext.broadcast(shingle_counts(apart_texts, s.shingle))
+    rare = apart_texts.select("doc_id", "text").mapInArrow(_rarest(rarity, counts, s), "doc_id long, shingle long, left double, weight double")
+    rare = stored(rare.join(apart, "doc_id"), "rare")
+    x, y = (rare.select("shingle", *(F.col(c).alias(f"{c}_{i}") for c in ("doc_id", "left", "weight", "c"))) for i in "ab")
+    shared = F.least("left_a", "left_b") >= (F.col("weight_a") + F.col("weight_b")) * (s.similarity / (1 + s.similarity) * (1 - 1e-9))
+    rest = x.join(y, "shingle").filter("c_a != c_b and doc_id_a < doc_id_b").filter(shared)
+    rest = rest.select(F.col("doc_id_a").alias("a"), F.col("doc_id_b").alias("b")).distinct().join(pairs, ["a", "b"], "left_anti")
     codes = signed.select("doc_id", "draws")
     rest = rest.join(codes.toDF("a", "draws_a"), "a").join(codes.toDF("b", "draws_b"), "b").select("a", "b", "draws_a", "draws_b")
     rest = stored(rest.mapInArrow(_alike(s), "a long, b long"), "rest")

@@ -154,3 +154,40 @@ def test_mix_meets_targets(spark):
     assert all(r.taken <= 3 * r.size for r in got)
     times = [r.position for r in got if r.position is not None]
     assert times == sorted(times) and plan.collect() == got
+
+
+def test_similar_sets_share_one_of_their_rarest_shingles():
+    r = np.random.default_rng(4)
+    counts = r.integers(0, 9, near_text.COUNTERS)
+    for _ in range(300):
+        ids = r.choice(1 << 30, 130, replace=False).astype(np.uint64)
+        n = r.integers(5, 100)
+        sets = [np.sort(r.permutation(np.r_[ids[: n - n // 12], ids[100 + 15 * k :][: r.integers(0, 1 + n // 10)]])) for k in (0, 1)]
+        sizes = [{int(i): w for i, w in zip(x, r.choice([1.0, 1.0, 1.0, 2.0], len(x)))} for x in sets]
+        shared = sum(min(w, sizes[1].get(i, 0)) for i, w in sizes[0].items())
+        alike = shared / (sum(sizes[0].values()) + sum(sizes[1].values()) - shared) >= 0.8
+        total = sum(sizes[0].values()) + sum(sizes[1].values())
+        (x, left), (y, left_y) = (near_text.rarest(x, np.array([z[int(i)] for i in x]), counts, 0.8) for x, z in zip(sets, sizes))
+        _, i, j = np.intersect1d(x, y, return_indices=True)
+        assert not alike or (np.minimum(left[i], left_y[j]) >= total * 0.8 / 1.8 * (1 - 1e-9)).any()
+
+
+def test_near_texts_find_links_among_texts_that_miss_the_first(spark):
+    base = words(40, 100, 5000).split()
+    texts = []
+    for i in range(120):
+        own = list(base)
+        for k in (i, i + 31, i + 67):
+            own[k % 100] = f"own{i}-{k}"
+        texts.append(" ".join(own))
+    texts += [t + " more" for t in texts[50:60]]
+    sets = [{tuple(t.split()[i : i + 5]) for i in range(len(t.split()) - 4)} for t in texts]
+    root = list(range(len(texts)))
+    for i in range(len(texts)):
+        for j in range(i):
+            if len(sets[i] & sets[j]) >= 0.8 * len(sets[i] | sets[j]):
+                low, high = sorted((root[i], root[j]))
+                root = [low if x == high else x for x in root]
+    plain = near_text.NearText(idf_share=0, bands=24)
+    got = {r.doc_id: r.group_id for r in near_text.near_text_groups(frame(spark, texts), plain).collect()}
+    assert [got[i] for i in range(len(texts))] == root and len(set(root)) > 1
