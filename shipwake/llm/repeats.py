@@ -100,7 +100,9 @@ class Slice:
         half = self.length // 2
         takes_part = self.copies()[1]
         size = np.maximum(np.diff(self.offsets) - self.length + 1, 0) * takes_part
-        start = np.arange(size.sum()) + np.repeat(self.offsets[:-1] - np.cumsum(size) + size, size)
+        # 32 bits are enough for places in a slice, which holds one whole text at most beyond its set size
+        start = np.arange(size.sum(), dtype=np.int32)
+        start += np.repeat((self.offsets[:-1] - np.cumsum(size) + size).astype(np.int32), size)
         if not len(start):
             return start, np.zeros(0, U64), start
         inner = window_hashes(self.data, half)
@@ -122,6 +124,7 @@ class Slice:
         new = np.flatnonzero(np.r_[True, place[1:] != place[:-1]])
         again = several(anchor[new]) | self.known("anchors", anchor[new])[0]
         start = start[np.repeat(again, np.diff(np.r_[new, len(start)]))]
+        del anchor, place, new, again
         if not len(start):
             return start, np.zeros(0, U64)
         return start, window_hashes(self.data, self.length)[start]
