@@ -23,6 +23,7 @@ from shipwake.llm.text import U64, mix, text_slices, word_hashes
 
 ID_BITS = 44  # of a shingle's hash; the bits above hold the text's place in its slice
 COUNTERS = 1 << 18
+SLICE_BYTES = 1 << 20
 
 
 @dataclass(frozen=True)
@@ -101,7 +102,7 @@ def _count_shingles(k: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(COUNTERS, np.int64)
         for batch in batches:
-            for _, data, offsets in text_slices(batch.column(0)):
+            for _, data, offsets in text_slices(batch.column(0), SLICE_BYTES):
                 ids, _, _ = shingle_sets(data, offsets, k)
                 total += np.bincount((ids % U64(COUNTERS)).astype(np.int64), minlength=COUNTERS)
         used = np.flatnonzero(total)
@@ -134,7 +135,7 @@ def shingle_rarity(docs: DataFrame, k: int) -> np.ndarray:
 def _signatures(rarity, s: NearText):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for row, data, offsets in text_slices(batch.column(1)):
+            for row, data, offsets in text_slices(batch.column(1), SLICE_BYTES):
                 ids, times, first = shingle_sets(data, offsets, s.shingle)
                 some = np.flatnonzero(np.diff(first))
                 if not len(some):
@@ -174,7 +175,7 @@ def rarest(ids: np.ndarray, weight: np.ndarray, counts: np.ndarray, similarity:
 def _rarest(rarity, counts, s: NearText):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for row, data, offsets in text_slices(batch.column(1)):
+            for row, data, offsets in text_slices(batch.column(1), SLICE_BYTES):
                 ids, times, first = shingle_sets(data, offsets, s.shingle)
                 w = weights(ids, times, rarity.value, s.idf_share)
                 some = np.flatnonzero(np.diff(first))
@@ -196,7 +197,7 @@ def _rarest(rarity, counts, s: NearText):
 
 def _similar(rarity, s: NearText):
     def weighted(column) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        for _, data, offsets in text_slices(column):
+        for _, data, offsets in text_slices(column, SLICE_BYTES):
             ids, times, first = shingle_sets(data, offsets, s.shingle)
             w = weights(ids, times, rarity.value, s.idf_share)
             for i, j in zip(first[:-1], first[1:]):

@@ -95,42 +95,47 @@ class Slice:
         long = h != 0
         return long & (shared | several(h)), long & one & (first | ~shared)
 
-    def strings(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """First byte of each string of a text that takes part, its anchor's hash, and the anchor's place."""
-        half = self.length // 2
-        takes_part = self.copies()[1]
-        size = np.maximum(np.diff(self.offsets) - self.length + 1, 0) * takes_part
-        # 32 bits are enough for places in a slice, which holds one whole text at most beyond its set size
-        start = np.arange(size.sum(), dtype=np.int32)
-        start += np.repeat((self.offsets[:-1] - np.cumsum(size) + size).astype(np.int32), size)
-        if not len(start):
-            return start, np.zeros(0, U64), start
-        inner = window_hashes(self.data, half)
-        # in blocks, to save memory and so that the place within a block stays short
-        width, places = self.length - half + 1, np.zeros(len(self.data) - self.length + 1, np.int32)
-        for i in range(0, len(places), BLOCK):
-            part = inner[i : i + BLOCK + width - 1]
-            ranked = (part >> PLACE << PLACE) | np.arange(len(part), dtype=U64)
-            least = least_in_windows(ranked, width)
-            places[i : i + len(least)] = i + (least & ((U64(1) << PLACE) - U64(1))).astype(np.int64)
-        place = places[start]
-        return start, inner[place], place
+    def runs(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Neighbouring strings with one anchor: first byte of the first, how many they are, and the anchor's hash.
+
+        Worked out in blocks, to save memory; a run may be cut in two where a block ends.
+        """
+        half, n = self.length // 2, len(self.data) - self.length + 1
+        found = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, U64))]
+        size = np.diff(self.offsets) - self.length + 1
+        some = np.flatnonzero(self.copies()[1] & (size > 0))
+        inside = np.zeros(max(n, 0) + 1, np.int8)
+        inside[self.offsets[some]] = 1
+        inside[self.offsets[some] + size[some]] = -1
+        np.cumsum(inside, dtype=np.int8, out=inside)
+        for i in range(0, n, BLOCK):
+            at = np.flatnonzero(inside[i : min(i + BLOCK, n)])
+            if not len(at):
+                continue
+            inner = window_hashes(self.data[i : i + BLOCK + self.length - 1], half)
+            ranked = (inner >> PLACE << PLACE) | np.arange(len(inner), dtype=U64)
+            least = least_in_windows(ranked, self.length - half + 1)[at]
+            place = (least & ((U64(1) << PLACE) - U64(1))).astype(np.int64)
+            new = np.flatnonzero(np.r_[True, (place[1:] != place[:-1]) | (at[1:] != at[:-1] + 1)])
+            found.append((i + at[new], np.diff(np.r_[new, len(at)]), inner[place[new]]))
+        start, size, anchor = (np.concatenate(x) for x in zip(*found))
+        return start, size, anchor
 
     def candidates(self) -> tuple[np.ndarray, np.ndarray]:
         """First byte and hash of the strings whose anchor occurs again."""
-        start, anchor, place = self.strings()
-        if not len(start):
-            return start, anchor
-        new = np.flatnonzero(np.r_[True, place[1:] != place[:-1]])
-        again = several(anchor[new]) | self.known("anchors", anchor[new])[0]
-        start = start[np.repeat(again, np.diff(np.r_[new, len(start)]))]
-        del anchor, place, new, again
-        if not len(start):
-            return start, np.zeros(0, U64)
-        return start, window_hashes(self.data, self.length)[start]
+        start, size, anchor = self.runs()
+        again = several(anchor) | self.known("anchors", anchor)[0]
+        start, size = start[again], size[again]
+        start = np.repeat(start - np.cumsum(size) + size, size) + np.arange(size.sum())
+        h = np.zeros(len(start), U64)
+        for i in range(0, len(self.data), BLOCK):
+            low, high = np.searchsorted(start, (i, i + BLOCK))
+            if low < high:
+                h[low:high] = window_hashes(self.data[i : i + BLOCK + self.length - 1], self.length)[start[low:high] - i]
+        return start, h
 
     def hashes(self, of: str) -> np.ndarray:
-        h = self.texts() if of == "texts" else self.strings()[1] if of == "anchors" else self.candidates()[1]
+        h = self.texts() if of == "texts" else self.runs()[2] if of == "anchors" else self.candidates()[1]
         return np.unique(h[h != 0])
 
     def removed(self) -> np.ndarray:
@@ -144,7 +149,7 @@ class Slice:
             start = start[several(h) | self.known("strings", h)[0]]
             edge[start] += 1
             edge[start + self.length] -= 1
-        return np.cumsum(edge[:-1]) > 0
+        return np.cumsum(edge, dtype=np.int32, out=edge)[:-1] > 0
 
 
 def _slices(batches: Iterator[pa.RecordBatch], length: int, folder: str) -> Iterator[tuple[pa.RecordBatch, Slice]]:
