@@ -151,21 +151,27 @@ RAW_FILLED = ["baro", "wind_kts", "temp_dry", "temp_wet", "temp_water", "weather
 
 
 def raw_text_summary(raw: DataFrame, k: int = 10) -> DataFrame:
-    """Text-level summary of raw rows in long form (metric, item, value, text_value)."""
+    """Text-level summary of raw rows in long form (metric, item, value, text_value).
+
+    Rows are counted per ship and file first, so that the distinct counts
+    run over that small table.
+    """
     anchored = F.col("distance").eqNullSafe("a")
     underway = ~anchored
-    aggs = [
-        F.count(F.lit(1)).alias("rows"),
-        F.count_distinct("ship").alias("ships"),
-        F.count_distinct("source_file").alias("files"),
-        F.min("date").alias("min_date"),
-        F.max("date").alias("max_date"),
-        F.count_if(anchored).alias("anchored"),
-    ]
+    counts = {"rows": F.count(F.lit(1)), "anchored": F.count_if(anchored)}
     for c in RAW_FILLED:
         f = filled_text(F.col(c))
-        aggs += [F.count_if(f).alias(f"f_{c}"), F.count_if(f & underway).alias(f"u_{c}")]
-    wide = raw.agg(*aggs)
+        counts |= {f"f_{c}": F.count_if(f), f"u_{c}": F.count_if(f & underway)}
+    files = raw.groupBy("ship", "source_file").agg(
+        F.min("date").alias("min_date"), F.max("date").alias("max_date"), *[n.alias(c) for c, n in counts.items()]
+    )
+    wide = files.agg(
+        F.count_distinct("ship").alias("ships"),
+        F.count_distinct("source_file").alias("files"),
+        F.min("min_date").alias("min_date"),
+        F.max("max_date").alias("max_date"),
+        *[F.coalesce(F.sum(c), F.lit(0)).cast("long").alias(c) for c in counts],
+    )
     nul = "cast(null as bigint)"
     nos = "cast(null as string)"
     rows = [
