@@ -62,6 +62,13 @@ def load_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def run_stage_log_files(spark: SparkSession, log_dir: str, out_dir: str) -> dict:
+    """Store all .tsv files under a folder as the `log_files` table that the other jobs read."""
+    path = f"{out_dir.rstrip('/')}/log_files.parquet"
+    write_parquet(lf.read_log_dir(spark, log_dir).where(F.col("path").endswith(".tsv")), path)
+    return {"n_files": spark.read.parquet(path).count()}
+
+
 def run_ingest_log_files(spark: SparkSession, data_dir: str, out_dir: str) -> dict:
     """Write the merged raw table, the rejects and the superseded list; return load stats."""
     out = out_dir.rstrip("/")
