@@ -1,15 +1,15 @@
-"""Near-duplicate embeddings by search in a pruned neighbour graph.
-
-Vectors are dealt to overlapping clusters. In each cluster, every vector
-keeps links to near vectors in different directions (a neighbour that lies
-closer to one already kept is pruned). The lists of all clusters are united.
-Then each vector walks the graph greedily from the cluster's medoid and from
-its own place, and widens the search as long as it meets vectors in range.
-Vectors that are found connected are at last compared exactly.
+"""Near-duplicate embeddings by exact comparison of all pairs.
+
+Vectors are dealt evenly to clusters, which lie as files in shared storage.
+Every pair of clusters is one piece of work. Its products are taken in single
+precision first; only vectors that come near the range are compared again in
+double precision.
 """
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -18,99 +18,48 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shipwake.llm.components import components
-from shipwake.llm.store import stored
-from shipwake.llm.vectors import matrix, spread_sample, unit, usable
+from shipwake.llm.store import new_folder, read_file, stored, write_file
+from shipwake.llm.vectors import matrix, unit, usable
 
 
 @dataclass(frozen=True)
 class NearVectors:
-    """Settings: least cosine; vectors to a cluster and clusters to a vector; candidates, links and slack of the graph."""
+    """Settings: least cosine, and the most vectors to a cluster on average."""
 
     similarity: float = 0.9
     cluster: int = 8192
-    overlap: int = 4
-    candidates: int = 48
-    links: int = 16
-    slack: float = 1.2
-    margin: float = 0.05  # how far below the range the search goes on
-
-
-def pruned_graph(v: np.ndarray, s: NearVectors) -> np.ndarray:
-    """Up to `links` neighbours of each unit vector, nearest first; -1 fills the rest."""
-    n, c = len(v), min(s.candidates, len(v) - 1)
-    out = np.full((n, s.links), -1, np.int64)
-    for low in range(0, n if c > 0 else 0, 512):
-        own = np.arange(low, min(low + 512, n))
-        sim = v[own] @ v.T
-        sim[np.arange(len(own)), own] = -2
-        near = np.argpartition(-sim, c - 1, axis=1)[:, :c]
-        sim = np.take_along_axis(sim, near, 1)
-        order = np.argsort(-sim, axis=1, kind="stable")
-        near, sim = np.take_along_axis(near, order, 1), np.take_along_axis(sim, order, 1)
-        away = np.sqrt(np.maximum(2 - 2 * sim, 0))
-        cloud = v[near]
-        open_ = np.ones(near.shape, bool)
-        rows = np.arange(len(own))
-        for k in range(s.links):
-            pick = open_.argmax(axis=1)
-            some = open_[rows, pick]
-            if not some.any():
-                break
-            out[own, k] = np.where(some, near[rows, pick], -1)
-            between = np.sqrt(np.maximum(2 - 2 * np.einsum("ijk,ik->ij", cloud, cloud[rows, pick]), 0))
-            open_ &= s.slack * between > away
-            open_[rows, pick] = False
-    return out
-
-
-def _build(s: NearVectors):
-    def run(table: pa.Table) -> pa.Table:
-        ids = table["id"].to_numpy()
-        graph = pruned_graph(unit(matrix(table["vector"])).astype(np.float32), s)
-        used = graph >= 0
-        return pa.table({"id": ids, "near": pa.ListArray.from_arrays(pa.array(np.r_[0, np.cumsum(used.sum(axis=1))], pa.int32()), pa.array(ids[graph[used]]))})
+
+
+def _write(folder: str):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = [b for b in batches if len(b)]
+        if rows:
+            # a name of its own: a retried task may hold other rows
+            path = f"{folder}/{uuid.uuid4().hex}"
+            out = pa.BufferOutputStream()
+            with pa.ipc.new_stream(out, rows[0].schema) as stream:
+                for batch in rows:
+                    stream.write_batch(batch)
+            write_file(path, out.getvalue())
+            yield pa.RecordBatch.from_arrays([pa.array([path])], ["path"])
 
     return run
 
 
-def expand(first: np.ndarray, to: np.ndarray, nodes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """All neighbours of the nodes, each with the position of the node it belongs to."""
-    n = first[nodes + 1] - first[nodes]
-    owner = np.repeat(np.arange(len(nodes)), n)
-    return owner, to[np.arange(n.sum()) + np.repeat(first[nodes] - np.cumsum(n) + n, n)]
-
-
-def search(v: np.ndarray, first: np.ndarray, to: np.ndarray, s: NearVectors) -> tuple[np.ndarray, np.ndarray]:
-    """Pairs of vectors in range that each vector's search meets, in a graph of neighbour lists."""
-    found = [(np.zeros(0, np.int64), np.zeros(0, np.int64))]
-    medoid = int((v @ v.mean(axis=0)).argmax())
-    for low in range(0, len(v), 256):
-        query = np.arange(low, min(low + 256, len(v)))
-        at = np.full(len(query), medoid)
-        best = v[query] @ v[medoid]
-        moving = np.arange(len(query))
-        while len(moving):
-            owner, node = expand(first, to, at[moving])
-            sim = np.einsum("ij,ij->i", v[query[moving[owner]]], v[node])
-            order = np.lexsort((sim, owner))
-            last = order[np.r_[np.flatnonzero(np.diff(owner[order])), len(order) - 1]] if len(order) else order
-            better = last[sim[last] > best[moving[owner[last]]]]
-            moving, node, sim = moving[owner[better]], node[better], sim[better]
-            at[moving], best[moving] = node, sim
-        seen = np.zeros((len(query), len(v)), bool)
-        who, node = np.r_[np.arange(len(query)), np.arange(len(query))], np.r_[query, at]
-        while len(who):
-            seen[who, node] = True
-            owner, node = expand(first, to, node)
-            who = who[owner]
-            new = ~seen[who, node]
-            who, node = np.divmod(np.unique(who[new] * len(v) + node[new]), len(v))
-            near = np.einsum("ij,ij->i", v[query[who]], v[node]) >= s.similarity - s.margin
-            who, node = who[near], node[near]
-        who, node = np.nonzero(seen)
-        near = (query[who] != node) & (np.einsum("ij,ij->i", v[query[who]], v[node]) >= s.similarity)
-        found.append((query[who[near]], node[near]))
-    return tuple(np.concatenate(x) for x in zip(*found))
+def _read(path: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Ids, numbers of copies and unit vectors of a cluster."""
+    table = pa.ipc.open_stream(read_file(path)).read_all()
+    return table["id"].to_numpy(), table["copies"].to_numpy(), unit(matrix(table["vector"]))
+
+
+def close_pairs(x: np.ndarray, y: np.ndarray, similarity: float, block: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Places in x and y of all unit vectors in range of each other, for `block` vectors of x at a time."""
+    short_x, short_y = x.astype(np.float32), y.astype(np.float32)
+    least = similarity - (x.shape[1] + 8) * 2.0**-23  # more than single precision can be off
+    for low in range(0, len(x), block):
+        some = low + np.flatnonzero((short_x[low : low + block] @ short_y.T).max(axis=1) >= least)
+        a, b = np.nonzero(x[some] @ y.T >= similarity)
+        yield some[a], b
 
 
 def roots(a: np.ndarray, b: np.ndarray, n: int) -> np.ndarray:
@@ -126,89 +75,61 @@ def roots(a: np.ndarray, b: np.ndarray, n: int) -> np.ndarray:
         label = low
 
 
-def _search(s: NearVectors):
-    def run(table: pa.Table) -> pa.Table:
-        table = table.sort_by("id")
-        ids, v = table["id"].to_numpy(), unit(matrix(table["vector"]))
-        near = table["near"].combine_chunks()
-        owner = np.repeat(np.arange(len(ids)), near.value_lengths().to_numpy())
-        other = near.flatten().to_numpy()
-        at = np.minimum(np.searchsorted(ids, other), len(ids) - 1)
-        here = ids[at] == other
-        # links are walked both ways
-        key = np.unique(np.r_[owner[here] * len(ids) + at[here], at[here] * len(ids) + owner[here]])
-        a, b = np.divmod(key, len(ids))
-        label = roots(*search(v, np.searchsorted(a, np.arange(len(ids) + 1)), b, s), len(ids))
-        linked = label != np.arange(len(ids))
-        return pa.table({"a": ids[label[linked]], "b": ids[linked]})
-
-    return run
-
-
-def _count(similarity: float, block: int):
-    def run(table: pa.Table) -> pa.Table:
-        table = table.sort_by([("group", "ascending"), ("i", "ascending"), ("j", "ascending")])
-        key = np.stack([table[x].to_numpy() for x in ("group", "i", "j")])
-        edges = np.r_[0, np.flatnonzero((key[:, 1:] != key[:, :-1]).any(axis=0)) + 1, key.shape[1]]
-        v, ids, copies, left, right = unit(matrix(table["vector"])), table["id"].to_numpy(), table["copies"].to_numpy(), table["left"].to_numpy(), table["right"].to_numpy()
-        total = np.zeros(len(ids), np.int64)
-        for low, high in zip(edges[:-1], edges[1:]):
-            x, y = (low + np.flatnonzero(side[low:high]) for side in (left, right))
-            for k in range(0, len(x), 1024):
-                part = x[k : k + 1024]
-                close = v[part] @ v[y].T >= similarity
-                close &= ids[part][:, None] != ids[y]
-                total[part] += close @ copies[y]
-        return pa.table({"id": ids[left], "n": total[left]})
+def _compare(shared, s: NearVectors, block: int):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        paths = shared.value
+        k, last = len(paths), None
+        for number in (x for batch in batches for x in batch.column(0).to_pylist()):
+            # each cluster meets itself and the next half of the others, in a circle
+            i, step = divmod(number, k // 2 + 1)
+            if 2 * step == k and i >= step:
+                continue
+            if i != last:
+                last, one = i, _read(paths[i])
+            ids, copies, x = one
+            y, start = x, 0
+            if step:
+                other_ids, other_copies, y = _read(paths[(i + step) % k])
+                ids, copies, start = np.r_[ids, other_ids], np.r_[copies, other_copies], len(x)
+            n, label = np.zeros(len(ids), np.int64), np.arange(len(ids))
+            for a, b in close_pairs(x, y, s.similarity, block):
+                b = b + start
+                a, b = a[a != b], b[a != b]
+                n += np.bincount(a, copies[b], len(n)).astype(np.int64)
+                if step:
+                    n += np.bincount(b, copies[a], len(n)).astype(np.int64)
+                apart = label[a] != label[b]
+                if apart.any():
+                    label = roots(label[a[apart]], label[b[apart]], len(label))[label]
+            some = np.flatnonzero(n)
+            yield pa.RecordBatch.from_arrays([pa.array(ids[some]), pa.array(n[some]), pa.array(ids[label[some]])], ["id", "n", "other"])
 
     return run
 
 
-def near_vector_groups(vectors: DataFrame, settings: NearVectors = NearVectors(), block: int = 2048) -> DataFrame:
+def near_vector_groups(vectors: DataFrame, settings: NearVectors = NearVectors(), block: int = 256) -> DataFrame:
     """(id, n_links, component, kept) for every row of (id, vector).
 
     n_links counts the other vectors with a cosine of `similarity` or more;
     component is the smallest id reachable by such links, and only that
     vector is kept. Vectors that are null, zero or not finite link with
-    nothing. Equal vectors are searched as one. Groups are compared in pairs
-    of blocks, so that a group of any size is spread over tasks.
+    nothing. Equal vectors are compared as one, and all others in pairs of
+    clusters of even size, so that a group of any size is spread over tasks.
+    The work grows with the square of the number of different vectors.
     """
-    s = settings
+    spark, s = vectors.sparkSession, settings
     vectors = vectors.select("id", "vector")
     good = vectors.filter(usable("vector")).withColumn("code", F.xxhash64("vector"))
     # equal vectors are found by value; the hash only shortens the key
     one = stored(good.groupBy("code", "vector").agg(F.min("id").alias("id"), F.count("*").alias("copies")), "different")
-    n = one.count()
-    k = n * s.overlap // s.cluster + 1
-    centres = vectors.sparkSession.sparkContext.broadcast(unit(spread_sample(one, k)) if n else None)
-
-    def deal(batches):
-        for batch in batches:
-            sim = unit(matrix(batch.column(1))) @ centres.value.T
-            m = min(s.overlap, sim.shape[1])
-            own = np.argpartition(-sim, m - 1, axis=1)[:, :m]
-            rows = pa.array(np.repeat(np.arange(len(batch)), m))
-            yield pa.RecordBatch.from_arrays([pa.array(own.ravel().astype(np.int64)), *(c.take(rows) for c in batch.columns)], ["cluster", "id", "vector"])
-
-    kind = one.schema["vector"].dataType.simpleString()
-    dealt = stored(one.select("id", "vector").mapInArrow(deal, f"cluster long, id long, vector {kind}"), "dealt")
-    graph = dealt.groupBy("cluster").applyInArrow(_build(s), "id long, near array<long>")
-    graph = graph.groupBy("id").agg(F.flatten(F.collect_list("near")).alias("near"))
-    links = dealt.join(graph, "id").groupBy("cluster").applyInArrow(_search(s), "a long, b long")
-    group = components(links)
-
-    members = one.join(group, "id").select("id", "vector", "copies", F.col("component").alias("group"))
-    sizes = members.groupBy("group").agg((F.count("*") / block + 1).cast("long").alias("parts"))
-    members = stored(members.join(sizes, "group").withColumn("own", F.pmod(F.xxhash64("id"), F.col("parts"))), "members")
-    every = F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)).alias("other")
-    spread = members.select("group", "id", "vector", "copies", "own", every)
-    same = F.col("own") == F.col("other")
-    columns = ["id", "vector", "copies", "group"]
-    left = spread.select(*columns, F.col("own").alias("i"), F.col("other").alias("j"), F.lit(True).alias("left"), same.alias("right"))
-    right = spread.filter(~same).select(*columns, F.col("other").alias("i"), F.col("own").alias("j"), F.lit(False).alias("left"), F.lit(True).alias("right"))
-    bins = members.count() // block + 1
-    pairs = left.union(right).withColumn("bin", F.pmod(F.xxhash64("group", "i", "j"), F.lit(bins)))
-    counts = pairs.groupBy("bin").applyInArrow(_count(s.similarity, block), "id long, n long").groupBy("id").agg(F.sum("n").alias("n"))
+    # a few clusters more than needed give small tables enough pairs for all cores
+    dealt = one.select("id", "copies", "vector").repartition(one.count() // s.cluster + 8)
+    paths = sorted(r.path for r in dealt.mapInArrow(_write(new_folder(spark, "clusters")), "path string").collect())
+    n = len(paths) * (len(paths) // 2 + 1)
+    work = spark.range(0, n, 1, min(max(n, 1), 10_000))
+    found = stored(work.mapInArrow(_compare(spark.sparkContext.broadcast(paths), s, block), "id long, n long, other long"), "found")
+    counts = found.groupBy("id").agg(F.sum("n").alias("n"))
+    group = components(found.select(F.col("id").alias("a"), F.col("other").alias("b")))
     about = one.join(counts, "id", "left").join(group, "id", "left")
     about = about.select("code", F.col("vector").alias("v"), (F.coalesce("n", F.lit(0)) + F.col("copies") - 1).alias("n_links"), F.coalesce("component", "id").alias("component"))
     found = good.join(about, (good["code"] == about["code"]) & (good["vector"] == about["v"])).select("id", "n_links", "component")

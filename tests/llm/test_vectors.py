@@ -28,6 +28,16 @@ def test_links_and_groups(spark):
     assert all((got[i].n_links, got[i].component) == (0, i) for i in range(600, 605))
 
 
+def test_dense_groups_link_with_each_other(spark):
+    r = np.random.default_rng(5)
+    axes = np.linalg.qr(r.normal(size=(64, 3)))[0].T
+    centres = [axes[0], 0.93 * axes[0] + np.sqrt(1 - 0.93**2) * axes[1], axes[2]]
+    v = np.concatenate([c + r.normal(size=(n, 64)) * 1e-3 for c, n in zip(centres, (60, 60, 600))])
+    rows = spark.createDataFrame([(i, x.tolist()) for i, x in enumerate(v)], "id long, vector array<double>")
+    got = {r.id: (r.n_links, r.component, r.kept) for r in near_vectors.near_vector_groups(rows).collect()}
+    assert got == {i: (119, 0, i == 0) if i < 120 else (599, 120, i == 120) for i in range(720)}
+
+
 def test_nearest_vectors(spark):
     v, rows = table(spark)
     found = pivots.nearest(rows, rows.filter("id % 50 = 0"), 10, pivots.PivotIndex(least=150))
