@@ -38,6 +38,16 @@ def test_dense_groups_link_with_each_other(spark):
     assert got == {i: (119, 0, i == 0) if i < 120 else (599, 120, i == 120) for i in range(720)}
 
 
+def test_lone_pairs_are_found_across_clusters(spark):
+    r = np.random.default_rng(6)
+    a, b = (x / np.linalg.norm(x, axis=1, keepdims=True) for x in r.normal(size=(2, 400, 64)))
+    b -= (a * b).sum(axis=1, keepdims=True) * a
+    b = 0.905 * a + np.sqrt(1 - 0.905**2) * b / np.linalg.norm(b, axis=1, keepdims=True)
+    rows = spark.createDataFrame([(i, x.tolist()) for i, x in enumerate(np.r_[a, b])], "id long, vector array<double>")
+    got = near_vectors.near_vector_groups(rows, near_vectors.NearVectors(cluster=25)).collect()
+    assert {r.id: (r.n_links, r.component) for r in got} == {i: (1, i % 400) for i in range(800)}
+
+
 def test_nearest_vectors(spark):
     v, rows = table(spark)
     found = pivots.nearest(rows, rows.filter("id % 50 = 0"), 10, pivots.PivotIndex(least=150))
