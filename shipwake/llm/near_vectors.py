@@ -24,10 +24,11 @@ from shipwake.llm.vectors import matrix, unit, usable
 
 @dataclass(frozen=True)
 class NearVectors:
-    """Settings: least cosine, and the most vectors to a cluster on average."""
+    """Settings: least cosine, the most vectors to a cluster on average, and the least part of sampled links to be found."""
 
     similarity: float = 0.9
     cluster: int = 8192
+    recall: float = 0.999
 
 
 def _write(folder: str):
@@ -115,7 +116,8 @@ def near_vector_groups(vectors: DataFrame, settings: NearVectors = NearVectors()
     vector is kept. Vectors that are null, zero or not finite link with
     nothing. Equal vectors are compared as one, and all others in pairs of
     clusters of even size, so that a group of any size is spread over tasks.
-    The work grows with the square of the number of different vectors.
+    The work grows with the square of the number of different vectors. The
+    result is audited before it is returned.
     """
     spark, s = vectors.sparkSession, settings
     vectors = vectors.select("id", "vector")
@@ -134,7 +136,16 @@ def near_vector_groups(vectors: DataFrame, settings: NearVectors = NearVectors()
     about = about.select("code", F.col("vector").alias("v"), (F.coalesce("n", F.lit(0)) + F.col("copies") - 1).alias("n_links"), F.coalesce("component", "id").alias("component"))
     found = good.join(about, (good["code"] == about["code"]) & (good["vector"] == about["v"])).select("id", "n_links", "component")
     rest = vectors.filter(~usable("vector")).select("id", F.lit(0).cast("long").alias("n_links"), F.col("id").alias("component"))
-    return found.union(rest).withColumn("kept", F.col("id") == F.col("component"))
+    return audited(vectors, stored(found.union(rest).withColumn("kept", F.col("id") == F.col("component")), "groups"), s)
+
+
+def audited(vectors: DataFrame, groups: DataFrame, settings: NearVectors = NearVectors()) -> DataFrame:
+    """`groups`, or an error if they miss more links of sampled vectors than the settings allow."""
+    # links on the very edge of the range may round either way
+    part = recall(vectors, groups, settings.similarity + 1e-9)
+    if part < settings.recall:
+        raise ValueError(f"near-duplicate vectors: only {part:.2%} of the links of sampled vectors were found")
+    return groups
 
 
 def recall(vectors: DataFrame, groups: DataFrame, similarity: float = 0.9, most: int = 200) -> float:

@@ -1,6 +1,8 @@
 """Vector operators against brute force on made-up vectors."""
 
 import numpy as np
+import pytest
+from pyspark.sql import functions as F
 
 from shipwake.llm import near_vectors, pivots
 
@@ -48,6 +50,17 @@ def test_lone_pairs_are_found_across_clusters(spark):
     assert {r.id: (r.n_links, r.component) for r in got} == {i: (1, i % 400) for i in range(800)}
 
 
+def test_missing_links_are_noticed(spark, monkeypatch):
+    _, rows = table(spark)
+    groups = near_vectors.near_vector_groups(rows)
+    assert near_vectors.recall(rows, groups) == 1
+    with pytest.raises(ValueError, match="links"):
+        near_vectors.audited(rows, groups.withColumn("n_links", F.col("n_links") - F.when(F.col("n_links") > 30, 5).otherwise(0)))
+    monkeypatch.setattr(near_vectors, "close_pairs", lambda *_: iter(()))
+    with pytest.raises(ValueError, match="links"):
+        near_vectors.near_vector_groups(rows)
+
+
 def test_nearest_vectors(spark):
     v, rows = table(spark)
     found = pivots.nearest(rows, rows.filter("id % 50 = 0"), 10, pivots.PivotIndex(least=150))
