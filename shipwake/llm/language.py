@@ -119,12 +119,15 @@ def _count(names: list[str]):
 
 
 def learn(docs: DataFrame, most: int = 20_000) -> LanguageModel:
-    """Model of the languages in `lang`, from about `most` labelled rows picked by their text's hash."""
+    """Model of the languages in `lang`, from all rows of each language or about `most`, picked by their text's hash."""
     known = docs.filter("lang is not null and text is not null")
     seen = known.groupBy("lang").count().toPandas()
     names = sorted(seen["lang"])
-    share = min(1.0, most / max(seen["count"].sum(), 1))
-    picked = known.filter(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < int(share * 1_000_000))
+    share = F.when(F.lit(False), 0.0)
+    for name, n in zip(seen["lang"], seen["count"]):
+        if n > most:
+            share = share.when(F.col("lang") == name, most / n)
+    picked = known.filter(F.pmod(F.xxhash64("text"), F.lit(1 << 40)) < share.otherwise(1.0) * (1 << 40))
     counts = picked.select("text", "lang").mapInArrow(_count(names), "language long, item long, n long").groupBy("language", "item").agg(F.sum("n").alias("n")).toPandas()
     total = np.zeros((len(names), GRAMS + 16))
     total[counts["language"], counts["item"]] = counts["n"]

@@ -132,6 +132,14 @@ def test_languages_of_words_and_texts(spark):
     assert all(0 <= r.score <= 1 for r in got.values())
 
 
+def test_rare_languages_are_learned_beside_common_ones(spark):
+    said = {"en": "the quick brown fox jumps over the lazy dog and thinks of the weather", "de": "der schnelle braune fuchs springt über den faulen hund und denkt nach"}
+    rows = [(" ".join(random.Random(i).sample(said[lang].split(), 9)), lang) for i, lang in enumerate(["en"] * 2000 + ["de"] * 3)]
+    model = language.learn(spark.createDataFrame(rows, "text string, lang string"), most=100)
+    got = language.label_languages(frame(spark, ["der faule hund springt", "the lazy dog jumps"]), model, ["doc_id"]).collect()
+    assert {r.doc_id: r.lang_pred for r in got} == {0: "de", 1: "en"}
+
+
 def test_grades_rank_unseen_texts(spark):
     rows = [(words(i, 40) + ["", " dull", " fine"][i % 3], i % 3) for i in range(300)]
     model = quality.learn(spark.createDataFrame(rows, "text string, grade int"), 3)
