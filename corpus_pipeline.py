@@ -29,7 +29,9 @@ def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     model = language.learn(docs)
     rows, own = own_names(docs)
     labelled = language.label_languages(rows, model, own)
-    return labelled.filter(F.col("lang_pred") != language.UNKNOWN).select(*own).toDF(*docs.columns)
+    # a text with letters stays, even if no row names a language to learn
+    written = (F.col("lang_pred") != language.UNKNOWN) | F.col(own[docs.columns.index("text")]).rlike(r"\p{L}")
+    return labelled.filter(written).select(*own).toDF(*docs.columns)
 
 
 def one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
