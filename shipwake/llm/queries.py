@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shipwake.llm import language, mixing, near_text, near_vectors, ngrams, pieces, pivots, quality, records, repeats
+from shipwake.llm import contamination, language, mixing, near_text, near_vectors, ngrams, pieces, pivots, quality, ranking, records, repeats
 from shipwake.llm.store import share_package
 from shipwake.sources.tables import read_table
 
@@ -92,3 +92,20 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     vectors = embeddings(spark, data_dir)
     found = pivots.nearest(vectors, vectors.filter("id % 100 = 0"))
     return found.select("query_id", "rank", F.col("id").alias("vec_id"), F.col("distance").alias("score"))
+
+
+def contaminated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of every document belong to passages of benchmark items, and which items these are."""
+    docs, items = (table(spark, data_dir, x) for x in ("documents", "benchmark"))
+    found = contamination.contaminated_texts(docs, items, ["doc_id"])
+    names = F.array_sort(F.transform("items", lambda x: x.cast("string")))
+    return found.select(
+        "doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.array_join(names, ","), 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"),
+    )
+
+
+def documents_for_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 50 documents that match the words of every benchmark item best."""
+    docs, items = (table(spark, data_dir, x) for x in ("documents", "benchmark"))
+    return ranking.ranked_documents(docs, items)

@@ -20,6 +20,9 @@ SPACE = np.zeros(256, bool)
 SPACE[[0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D]] = True
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[65:91] += 32
+# all that is neither an ASCII letter or digit nor part of a longer character
+MARKS = np.arange(256) < 128
+MARKS[[*range(48, 58), *range(65, 91), *range(97, 123)]] = False
 
 BASE = 0x9E3779B97F4A7C15
 CODES = np.random.default_rng(20).integers(1, 2**63, 256, dtype=np.uint64) * U64(2) + U64(1)
@@ -102,10 +105,13 @@ def word_hashes(data: np.ndarray, offsets: np.ndarray, lower: bool = False) -> t
     return range_hashes(sums, start, end), first
 
 
-def word_ranges(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """First byte and end of each word, and the position of each text's first word (one more at the end)."""
+def word_ranges(data: np.ndarray, offsets: np.ndarray, between: np.ndarray = SPACE) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """First byte and end of each word, and the position of each text's first word (one more at the end).
+
+    `between` tells for each byte whether it separates words.
+    """
     gap = np.ones(len(data) + 2, bool)
-    gap[1:-1] = SPACE[data]
+    gap[1:-1] = between[data]
     inside = ~gap[1:-1]
     opens, closes = gap[:-2].copy(), gap[2:].copy()
     edges = offsets[(offsets > 0) & (offsets < len(data))]
