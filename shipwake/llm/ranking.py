@@ -24,12 +24,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from shipwake.llm.store import beside_text, stored
-from shipwake.llm.text import LOWER, MARKS, prefix_hashes, range_hashes, text_slices, word_ranges
+from shipwake.llm.text import LOWER, MARKS, hashes_in_steps, text_slices, word_ranges
 
 TERM = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 BLOCK = 256  # documents; their numbers within a block take one byte
 STRIDE = 8  # blocks searched at once
-SHARD_BYTES = 1 << 24  # text of one shard, unless a single document is longer
+SHARD_BYTES = 1 << 23  # text of one shard, unless a single document is longer
 ITEMS = 1024  # searched together
 FIRST_SHARDS = 32  # one shard in so many is searched first
 BLOCKS = np.dtype([("block", "<u4"), ("end", "<u4"), ("top", "<u4")])
@@ -54,7 +54,7 @@ def shard_lists(data: np.ndarray, offsets: np.ndarray, rank: np.ndarray, n_docs:
     sizes = np.diff(first)
     size = np.zeros(len(sizes), np.int64)
     size[rank] = 50 + 50 * sizes * n_docs // max(n_terms, 1)
-    h, example, term = np.unique(range_hashes(prefix_hashes(low), start, end), return_index=True, return_inverse=True)
+    h, example, term = np.unique(hashes_in_steps(low, start, end), return_index=True, return_inverse=True)
     posting, counts = np.unique(term * len(sizes) + np.repeat(rank, sizes), return_counts=True)
     term, doc = np.divmod(posting, max(len(sizes), 1))
     score = impacts(counts, size[doc])

@@ -64,6 +64,18 @@ def range_hashes(sums: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.nda
     return mix((sums[end] - sums[start]) * down[start])
 
 
+def hashes_in_steps(data: np.ndarray, start: np.ndarray, end: np.ndarray, step: int = 1 << 20) -> np.ndarray:
+    """The same hashes for ascending ranges that don't overlap, worked out in steps of so many bytes to save memory."""
+    out = np.zeros(len(start), U64)
+    i = 0
+    while i < len(start):
+        j = max(i + 1, int(np.searchsorted(end, start[i] + step, "right")))
+        base = start[i]
+        out[i:j] = range_hashes(prefix_hashes(data[base : end[j - 1]]), start[i:j] - base, end[i:j] - base)
+        i = j
+    return out
+
+
 def window_hashes(data: np.ndarray, length: int, block: int = 1 << 18) -> np.ndarray:
     """Hash of every window of `length` bytes, by its first byte, worked out in blocks to save memory."""
     out = np.zeros(max(len(data) - length + 1, 0), U64)
