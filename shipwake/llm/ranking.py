@@ -32,6 +32,7 @@ STRIDE = 8  # blocks searched at once
 SHARD_BYTES = 1 << 23  # text of one shard, unless a single document is longer
 ITEMS = 1024  # searched together
 FIRST_SHARDS = 32  # one shard in so many is searched first
+SMALL = 1 << 23  # bytes of the items' terms up to which they are sent to all tasks instead of moving the lists
 BLOCKS = np.dtype([("block", "<u4"), ("end", "<u4"), ("top", "<u4")])
 
 
@@ -216,7 +217,12 @@ def ranked_documents(docs: DataFrame, items: DataFrame, k: int = 50) -> DataFram
     items = stored(items.select("item_id", terms.alias("terms"), F.monotonically_increasing_id().alias("item")), "search-items")
     groups = max(1, -(-items.count() // ITEMS))
     used = items.select("item", F.explode("terms").alias("term"))
-    lists = index.join(used.select("term").distinct(), "term", "left_semi")
+    size = used.agg(F.coalesce(F.sum(F.octet_length("term") + 50), F.lit(0))).first()[0]
+
+    def met(terms: DataFrame) -> DataFrame:
+        return F.broadcast(terms) if size <= SMALL else terms
+
+    lists = index.join(met(used.select("term").distinct()), "term", "left_semi")
     rarity = lists.groupBy("term").agg(F.sum("df").alias("df"))
     weight = F.floor(1000 * F.log((2 * F.lit(n_docs) + 2) / (2 * F.col("df") + 1)))
     used = stored(used.join(rarity, "term").select("item", "term", weight.alias("weight")).filter("weight > 0"), "search-terms")
@@ -227,7 +233,7 @@ def ranked_documents(docs: DataFrame, items: DataFrame, k: int = 50) -> DataFram
         """The best documents of every shard, or of one shard in `some`, among those that reach the items' floors."""
         own = used.withColumn("floor", F.lit(0).cast("long")) if floors is None else used.join(floors, "item", "left").fillna(0, ["floor"])
         uses = own.withColumn("group", F.pmod(F.hash("item"), F.lit(groups))).groupBy("group", "term").agg(F.collect_list(F.struct("item", "weight", "floor")).alias("uses"))
-        rows = index.join(uses, "term").unionByName(heads, allowMissingColumns=True)
+        rows = index.join(met(uses), "term").unionByName(heads, allowMissingColumns=True)
         if some > 1:
             rows = rows.filter(F.pmod(F.xxhash64("shard"), F.lit(some)) == 0)
         return rows.groupBy("shard", "group").applyInArrow(_search(k), f"item long, doc_id {kind}, score long")
