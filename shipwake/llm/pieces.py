@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from tokenizers import AddedToken, Regex, Tokenizer, decoders, models, normalizers, pre_tokenizers
 
 from shipwake.llm.store import beside_text
-from shipwake.llm.text import text_slices
+from shipwake.llm.text import SPACE, text_slices
 from shipwake.llm.tokens import WordEncoder
 
 MARK = "▁"  # stands for a space inside pieces
@@ -77,6 +77,11 @@ class PieceModel:
         plain = not self.characters and not self.trims and self.byte_fallback
         return plain and not any(MARK in text.lstrip(MARK) or "\n" in text or kind == USER_DEFINED for text, _, kind in self.pieces)
 
+    def opening_spaces(self) -> np.ndarray:
+        """White space that no piece holds after another character, by byte."""
+        inner = {c for text, _, _ in self.pieces for c in text[1:]}
+        return SPACE & np.array([chr(i) not in inner for i in range(256)])
+
     def merges(self) -> list[tuple[str, str]]:
         """Pairs of pieces that join to a piece, best piece first."""
         scores = {text: score for text, score, kind in self.pieces if kind not in (UNKNOWN, CONTROL, BYTE)}
@@ -121,7 +126,7 @@ class PieceEncoder:
         self.by_word = None
         if self.model.words_stand_alone():
             sizes = [1 if kind == BYTE else len(text.replace(MARK, " ").encode()) for text, _, kind in self.model.pieces]
-            self.by_word = WordEncoder(self.model.tokenizer(leading_space=False), np.array(sizes), marks=False)
+            self.by_word = WordEncoder(self.model.tokenizer(leading_space=False), np.array(sizes), marks=False, spaces=self.model.opening_spaces())
 
     @cached_property
     def tokenizer(self) -> Tokenizer:

@@ -56,7 +56,6 @@ def unframed(data: memoryview, at: int) -> memoryview:
 def byte_level_encoder(path: str) -> WordEncoder:
     """Encoder for a byte-level BPE file, which writes each byte of a text as one character."""
     tokenizer = Tokenizer.from_file(path)
-    tokenizer.encode_special_tokens = True
     return WordEncoder(tokenizer, np.array([len(tokenizer.id_to_token(i) or "") for i in range(tokenizer.get_vocab_size())]), marks=True)
 
 
@@ -95,7 +94,8 @@ def write_records(docs: DataFrame, folder: str, tokenizer: str, end: int = 0) ->
     """Write every text's ids and an end id as records in ascending doc_id order; returns the index.
 
     `tokenizer` is the path of a byte-level BPE file on every worker. A null
-    text is written as an empty one (only the end id). Rows with equal
+    text is written as an empty one (only the end id). The name of a special
+    token in a text gives that token's id. Rows with equal
     doc_id follow each other; a null doc_id comes first. Index: part (files
     in order), file, doc_id, offset (byte of the record), width (bytes to an
     id), n_tokens, before (ids before it in its file).

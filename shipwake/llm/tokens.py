@@ -3,7 +3,9 @@
 Words repeat, and a tokenizer that never joins text across the white space
 before a word gives a word the same ids wherever it stands. So each distinct
 word goes through the library once per worker, and its ids are copied to all
-places. The ids are those of the whole text.
+places. Texts are cut only where no token can reach across; what lies between
+two such places, and any text with a special token in it, is encoded whole.
+So the ids are always those of the whole text.
 """
 
 from __future__ import annotations
@@ -21,19 +23,21 @@ ALNUM = np.zeros(256, bool)
 ALNUM[[*b"0123456789ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz"]] = True
 MARK = np.zeros(256, bool)
 MARK[33:127] = ~ALNUM[33:127]
+VISIBLE = ALNUM | MARK
 
 
-def word_starts(data: np.ndarray, offsets: np.ndarray, marks: bool) -> np.ndarray:
+def word_starts(data: np.ndarray, offsets: np.ndarray, marks: bool, spaces: np.ndarray = SPACE) -> np.ndarray:
     """Where a text can be cut into parts that a tokenizer treats alike alone and in place.
 
-    A part starts with the white space that follows an ASCII character, or
-    after a line break that stands alone; with `marks`, also with the
-    punctuation that follows an ASCII letter or digit.
+    A part starts with the white space that follows a visible ASCII
+    character, or with such a character after a line break that stands
+    alone; with `marks`, also with the punctuation that follows an ASCII
+    letter or digit. `spaces` tells which bytes count as white space here.
     """
-    solid = (data < 128) & ~SPACE[data]
+    solid = VISIBLE[data]
     opens = np.zeros(len(data), bool)
-    opens[1:] = SPACE[data[1:]] & solid[:-1]
-    opens[2:] |= (data[1:-1] == 10) & solid[:-2] & ~SPACE[data[2:]]
+    opens[1:] = spaces[data[1:]] & solid[:-1]
+    opens[2:] |= (data[1:-1] == 10) & solid[:-2] & solid[2:]
     if marks:
         opens[1:] |= MARK[data[1:]] & ALNUM[data[:-1]]
     opens[offsets[:-1][offsets[:-1] < len(data)]] = True
@@ -44,12 +48,14 @@ class WordEncoder:
     """Encodes texts word by word.
 
     `sizes` gives the bytes of text that each id stands for; `marks` tells
-    whether the tokenizer always separates words from punctuation.
+    whether the tokenizer always separates words from punctuation, and
+    `spaces` before which white space no token ends later than the word.
     """
 
-    def __init__(self, tokenizer: Tokenizer, sizes: np.ndarray, marks: bool):
+    def __init__(self, tokenizer: Tokenizer, sizes: np.ndarray, marks: bool, spaces: np.ndarray = SPACE):
         os.environ["TOKENIZERS_PARALLELISM"] = "true"
-        self.tokenizer, self.sizes, self.marks = tokenizer, sizes, marks
+        self.tokenizer, self.sizes, self.marks, self.spaces = tokenizer, sizes, marks, spaces
+        self.special = [x.content.encode() for x in tokenizer.get_added_tokens_decoder().values()]
         self.forget()
 
     def forget(self) -> None:
@@ -63,7 +69,7 @@ class WordEncoder:
         size = np.array([len(w) for w in words])
         last = np.array([w[-1] for w in words])
         # a word may follow another in one text if it starts with a space and the other ends in a visible ASCII character
-        joins = np.array([w[0] == 32 for w in words]) & (last < 128) & ~SPACE[last]
+        joins = np.array([w[0] == 32 for w in words]) & VISIBLE[last]
         joined = np.flatnonzero(joins)
         groups = [joined[i : i + JOINED] for i in range(0, len(joined), JOINED)]
         found = self.whole([b"".join([words[i] for i in g.tolist()]).decode() for g in groups])
@@ -92,7 +98,11 @@ class WordEncoder:
         """Ids of all texts in a row, and where each text's begin (one more at the end)."""
         if not len(data):
             return np.zeros(0, np.uint32), np.zeros(len(offsets), np.int64)
-        start = word_starts(data, offsets, self.marks)
+        raw = data.tobytes()
+        if any(x in raw for x in self.special):
+            found = self.whole([raw[i:j].decode() for i, j in zip(offsets[:-1].tolist(), offsets[1:].tolist())])
+            return np.concatenate(found), np.r_[0, np.cumsum([len(x) for x in found])]
+        start = word_starts(data, offsets, self.marks, self.spaces)
         end = np.r_[start[1:], len(data)]
         h, first, back = np.unique(range_hashes(prefix_hashes(data), start, end), return_index=True, return_inverse=True)
         if len(self.known) > MOST_WORDS:
@@ -102,7 +112,6 @@ class WordEncoder:
         if len(self.known):
             new = self.known[np.minimum(at, len(self.known) - 1)] != h
         if new.any():
-            raw = data.tobytes()
             ids, at, n = self.words([raw[i:j] for i, j in zip(start[first[new]].tolist(), end[first[new]].tolist())])
             where = np.searchsorted(self.known, h[new])
             self.at = np.insert(self.at, where, len(self.ids) + at)
