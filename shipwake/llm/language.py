@@ -13,6 +13,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -144,6 +145,7 @@ def _label(shared):
         model: LanguageModel = shared.value
         for batch in (batch.slice(row, len(offsets) - 1) for batch in batches for row, _, offsets in text_slices(batch.column(0), 1 << 22)):
             names, share, spans = [], [], []
+            written = pc.fill_null(pc.match_substring_regex(batch.column(0), r"\p{L}"), False).to_pylist()
             first, script, label = np.zeros(len(batch) + 1, np.int64), np.zeros(0, int), np.zeros(0, int)
             if model.names:
                 # words are scored in small parts to save memory, then all texts are labelled together
@@ -154,9 +156,8 @@ def _label(shared):
             for i in range(len(batch)):
                 low, high = first[i], first[i + 1]
                 own = label[low:high][script[low:high] > 0] if high > low else np.zeros(0, int)
-                if not len(own) and high > low and any(map(str.isalpha, batch.column(0)[i].as_py())):
-                    own = label[low:high]
-                if not len(own):
+                own = own if len(own) else label[low:high]
+                if not len(own) or not written[i]:
                     names.append(UNKNOWN), share.append(0.0), spans.append([])
                     continue
                 votes = np.bincount(own)

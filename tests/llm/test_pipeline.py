@@ -9,3 +9,12 @@ def test_texts_stay_without_known_languages(spark):
     kept = corpus_pipeline.known_language(spark, docs, "")
     assert kept.columns == docs.columns
     assert sorted(r.doc_id for r in kept.collect()) == [0, 1, 2]
+
+
+def test_language_is_named_where_it_is_missing(spark):
+    said = {"en": "the quick brown fox jumps over the lazy dog", "de": "der schnelle braune fuchs springt über den faulen hund"}
+    rows = [(i, said[lang], lang) for i, lang in enumerate(["en", "de"] * 20)]
+    rows += [(100, "the lazy fox jumps", None), (101, "der faule fuchs springt", None), (102, "3 × 4", None), (103, "3 × 4", "en"), (104, None, "de")]
+    kept = corpus_pipeline.known_language(spark, spark.createDataFrame(rows, "doc_id long, text string, lang string"), "")
+    assert {r.doc_id: r.lang for r in kept.collect() if r.doc_id >= 100} == {100: "en", 101: "de"}
+    assert kept.count() == 42

@@ -22,6 +22,13 @@ def words(seed, n, vocabulary=500):
     return " ".join(f"w{r.randrange(vocabulary)}" for _ in range(n))
 
 
+def joined_oddly(seed, n):
+    """Texts in which white space, punctuation and special tokens meet in every way."""
+    r = random.Random(seed)
+    parts = [" ", "  ", "\n", "\r\n", "\r", "\n\n", "\t", "\u00a0", "\u3000", "\x85", "\x1c", "\x00", "\ufeff", ".", ";", ":", "'s", "don't", "Hello", "word", "5", "é", "日本", "☃", "-", "(", " The", "▁", "<s>", "<0x0A>"]
+    return ["".join(r.choice(parts) for _ in range(r.randrange(1, 25))) for _ in range(n)]
+
+
 def frame(spark, texts):
     return spark.createDataFrame(list(enumerate(texts)), SHAPE)
 
@@ -92,8 +99,7 @@ def test_likelihood_matches_a_plain_count(spark):
 def test_records_hold_the_library_ids(spark, tokenizers):
     path = os.path.join(tokenizers, "byte_bpe_50k.json")
     tokenizer = Tokenizer.from_file(path)
-    tokenizer.encode_special_tokens = True
-    texts = [*ODD, words(1, 300)]
+    texts = [*ODD, words(1, 300), *joined_oddly(1, 3000)]
     start, want = 0, []
     for i, text in enumerate(texts):
         ids = [*tokenizer.encode(text or "", add_special_tokens=False).ids, 0]
@@ -113,9 +119,10 @@ def test_damaged_record_is_noticed():
 def test_pieces_match_the_library_and_come_back(spark, tokenizers):
     path = os.path.join(tokenizers, "piece_bpe_32k.model")
     library = sentencepiece.SentencePieceProcessor(model_file=path)
+    texts = [*ODD, "Hello.\r\nWorld", *joined_oddly(2, 3000)]
+    ids = {r.doc_id: list(r.ids) for r in pieces.encode_pieces(frame(spark, texts), path, ["doc_id"]).collect()}
+    assert ids == {i: library.encode(t or "") for i, t in enumerate(texts)}
     encoded = pieces.encode_pieces(frame(spark, ODD), path, ["doc_id"])
-    ids = {r.doc_id: list(r.ids) for r in encoded.collect()}
-    assert ids == {i: library.encode(t or "") for i, t in enumerate(ODD)}
     texts = {r.doc_id: r.text for r in pieces.decode_pieces(encoded, path, ["doc_id"]).collect()}
     assert texts == {i: t or "" for i, t in enumerate(ODD)}
 
@@ -125,11 +132,13 @@ def test_languages_of_words_and_texts(spark):
     rows = [(i, " ".join(random.Random(i).sample(t.split(), 7)), lang) for i, (lang, t) in enumerate(list(said.items()) * 30)]
     model = language.learn(spark.createDataFrame(rows, "doc_id long, text string, lang string"))
     mixed = said["en"] + " " + said["de"] + " " + said["ru"]
-    texts = ["the lazy dog jumps over the weather", "собака", "123 !?", None, "", mixed]
+    signs = ["3 × 4 = 12", "٣٤ ÷ ٢", "。、「」", "𝟛 ☃"]
+    texts = ["the lazy dog jumps over the weather", "собака", "123 !?", None, "", mixed, *signs]
     got = {r.doc_id: r for r in language.label_languages(frame(spark, texts), model, ["doc_id"]).collect()}
     assert [got[i].lang_pred for i in range(5)] == ["en", "ru", "und", "und", "und"]
     assert [s.lang for s in got[5].spans] == ["en", "de", "ru"]
     assert all(0 <= r.score <= 1 for r in got.values())
+    assert {(got[6 + i].lang_pred, got[6 + i].score) for i in range(len(signs))} == {("und", 0.0)}
 
 
 def test_rare_languages_are_learned_beside_common_ones(spark):
