@@ -24,14 +24,20 @@ def own_names(docs: DataFrame) -> tuple[DataFrame, list[str]]:
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents written in some language; those without text or letters go."""
+    """Documents written in some language, each with its language named; those without text or letters go.
+
+    A document without a `lang` gets the one that its text is written in, as
+    learned from the others; it stays null if no row names a language.
+    """
     share_package(spark)
     model = language.learn(docs)
     rows, own = own_names(docs)
     labelled = language.label_languages(rows, model, own)
-    # a text with letters stays, even if no row names a language to learn
-    written = (F.col("lang_pred") != language.UNKNOWN) | F.col(own[docs.columns.index("text")]).rlike(r"\p{L}")
-    return labelled.filter(written).select(*own).toDF(*docs.columns)
+    found = F.col("lang_pred") != language.UNKNOWN
+    if not model.names:
+        found = F.col(own[docs.columns.index("text")]).rlike(r"\p{L}")
+    named = F.coalesce(own[docs.columns.index("lang")], F.nullif("lang_pred", F.lit(language.UNKNOWN)))
+    return labelled.filter(found).select(*((named if c == "lang" else F.col(o)).alias(c) for c, o in zip(docs.columns, own)))
 
 
 def one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
