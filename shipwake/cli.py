@@ -28,6 +28,7 @@ JOBS = {
     "catalog-index": catalog.run_build_catalog_index,
     "api-index": archive.run_build_api_index,
     "asset-batch": archive.run_asset_batch_job,
+    "record-documents": archive.run_store_record_documents,
     "text-index": studies.run_log_text_index,
 }
 

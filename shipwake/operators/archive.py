@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from shipwake.functions import objects, titles
 from shipwake.operators.catalog import api_dates
+from shipwake.operators.staging import computed_once
 from shipwake.schema import SEARCH_PAGE, SEARCH_PAGE_SIZE
 
 # Final download statuses by precedence, best first; any other text ranks below.
@@ -27,6 +28,17 @@ def first_fetch(pages: DataFrame) -> DataFrame:
     return one.select("query_id", "page", hits["total"]["value"].alias("total"), hits["hits"].alias("hits"))
 
 
+def first_fetch_whole(pages: DataFrame) -> DataFrame:
+    """As `first_fetch`, with every hit as a VARIANT: all members, whatever their names, with their exact values."""
+    one = pages.groupBy("query_id", "page").agg(F.min_by("body", "fetched_at").alias("body"))
+    one = computed_once(one, "_page", F.try_parse_json("body"))
+    return one.select(
+        "query_id", "page",
+        F.try_variant_get("_page", "$.body.hits.total.value", "long").alias("total"),
+        F.try_variant_get("_page", "$.body.hits.hits", "array<variant>").alias("hits"),
+    )
+
+
 def explode_hits(pages: DataFrame) -> DataFrame:
     """One row per hit (`_p` its 0-based place on the page) in place of the hits array.
 
@@ -45,9 +57,9 @@ def page_one_totals(parsed: DataFrame) -> DataFrame:
 
 def paged_hits(parsed: DataFrame) -> DataFrame:
     """One row per hit of every staged page, with page 1's reported total."""
-    hits = explode_hits(parsed.select("query_id", "page", "hits"))
-    out = hits.join(page_one_totals(parsed), "query_id", "left")
-    return out.select(
+    # totals meet the pages, of which there are far fewer than hits
+    pages = parsed.select("query_id", "page", "hits").join(page_one_totals(parsed), "query_id", "left")
+    return explode_hits(pages).select(
         "query_id", "page", (F.col("_p") + 1).cast("int").alias("pos"),
         F.col("hit._id").alias("hit_id"),
         F.col("hit._source.record.title").alias("title"),
@@ -195,6 +207,42 @@ def ocr_coverage(pages: DataFrame, transcripts: DataFrame) -> DataFrame:
     )
 
 
+DOCUMENT = "na_id string, title string, metadata string, text_total long, text_objects array<struct<object_id: string, extracted_text: string>>, num_transcriptions long"
+
+
+def record_documents(whole_pages: DataFrame, ocr_pages: DataFrame, transcripts: DataFrame, outcomes: DataFrame) -> DataFrame:
+    """One row per record of the search index with all that the archive holds on it.
+
+    `metadata` is the record's JSON text from its first listing, complete
+    but for spacing and the order of members. A record without text pages
+    has a total of 0 and no objects. Records that the archive turned out not
+    to have are left out.
+    """
+    pages = used_pages(whole_pages).join(whole_pages.select("query_id", "page", "hits"), ["query_id", "page"])
+    hits = explode_hits(pages.select("query_id", "page", "offset", "hits"))
+    record = F.try_variant_get("hit", "$._source.record", "variant")
+    listed = hits.select(
+        F.try_variant_get("hit", "$._id", "string").alias("na_id"),
+        F.struct((F.col("offset") + F.col("_p")).alias("place"), "query_id").alias("order"),
+        F.struct(
+            F.coalesce(F.try_variant_get("hit", "$._source.record.title", "string"), F.lit("")).alias("title"),
+            F.when(~F.is_variant_null(record), F.to_json(record)).alias("metadata"),
+        ).alias("about"),
+    )
+    records = listed.where(F.col("na_id").isNotNull()).groupBy("na_id").agg(F.min_by("about", "order").alias("about"))
+    absent = record_status(outcomes).where(F.col("status") == "no_record").select("na_id")
+    texts = ocr_assembly(ocr_pages).select("na_id", "total", "objects")
+    counts = transcripts.select("na_id", F.col("total").alias("n"))
+    return (
+        records.join(absent, "na_id", "left_anti").join(texts, "na_id", "left").join(counts, "na_id", "left")
+        .select(
+            "na_id", "about.title", "about.metadata", F.coalesce("total", F.lit(0).cast("long")).alias("text_total"),
+            F.coalesce("objects", F.array().cast(texts.schema["objects"].dataType)).alias("text_objects"),
+            F.coalesce("n", F.lit(0).cast("long")).alias("num_transcriptions"),
+        )
+    )
+
+
 def _status_rank(s: Column) -> Column:
     """1 for the best status; texts outside the list rank below all of them."""
     pos = F.array_position(F.array(*[F.lit(x) for x in STATUS_PRECEDENCE]), s)

@@ -2,18 +2,24 @@
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from shipwake.functions import objects, titles
 from shipwake.operators import archive
 from shipwake.operators.catalog import dedup_index
 from shipwake.plans.catalog import build_catalog_index
 from shipwake.schema import DEFAULT_RECORD_URL_PREFIX
-from shipwake.sinks.writers import materialized, write_csv, write_json_lines
+from shipwake.sinks.batches import BatchTables
+from shipwake.sinks.writers import materialized, write_csv
 from shipwake.sources.tables import read_table
 
+MASTER_COLUMNS = [
+    "na_id", "title", "start_date", "end_date", "record_url", "local_dir", "num_images", "has_pdf", "has_extracted_text",
+    "has_transcription", "num_extracted_text_pages", "num_extracted_text_with_data", "num_transcriptions", "download_status",
+]
+
 
 def parsed_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     return archive.first_fetch(read_table(spark, data_dir, "search_pages"))
@@ -109,33 +115,22 @@ def _slice_records(spark: SparkSession, data_dir: str, start: int, end: int | No
     return idx.where(cond).groupBy("na_id").agg(first.alias("f"))
 
 
-def master_table(spark: SparkSession, data_dir: str, appended_dir: str | None = None) -> DataFrame:
-    """The stored master index, plus rows appended to `appended_dir` by earlier batch runs."""
-    master = read_table(spark, data_dir, "master_index")
-    if appended_dir is None:
-        return master
-    try:
-        appended = spark.read.schema(master.schema).option("header", True).csv(appended_dir)
-    except AnalysisException as e:
-        if "PATH_NOT_FOUND" not in str(e):
-            raise
-        return master
-    return master.unionByName(appended)
-
-
-def _batch_parts(spark: SparkSession, data_dir: str, start: int, end: int | None, appended_dir: str | None = None):
+def _batch_parts(spark: SparkSession, data_dir: str, start: int, end: int | None, appended: DataFrame | None = None):
+    """Records of the slice with their latest status; done if the stored master index or rows `appended` since say so."""
     recs = _slice_records(spark, data_dir, start, end)
-    done = archive.done_records(master_table(spark, data_dir, appended_dir)).withColumn("_done", F.lit(True))
+    master = read_table(spark, data_dir, "master_index")
+    master = master if appended is None else master.unionByName(appended)
+    done = archive.done_records(master).withColumn("_done", F.lit(True))
     status = archive.record_status(read_table(spark, data_dir, "download_outcomes"))
     marked = recs.join(done, "na_id", "left").join(status.select("na_id", "status"), "na_id", "left")
     return marked
 
 
 def run_asset_batch_rows(
-    spark: SparkSession, data_dir: str, start: int = 0, end: int | None = None, appended_dir: str | None = None
+    spark: SparkSession, data_dir: str, start: int = 0, end: int | None = None, appended: DataFrame | None = None
 ) -> DataFrame:
     """Master index rows for the records a batch processes."""
-    marked = _batch_parts(spark, data_dir, start, end, appended_dir)
+    marked = _batch_parts(spark, data_dir, start, end, appended)
     todo = marked.where(F.col("_done").isNull() & F.col("status").isNotNull())
     cov = ocr_coverage(spark, data_dir)
     rows = todo.join(cov, "na_id", "left")
@@ -165,9 +160,9 @@ def run_asset_batch(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def batch_counters(
-    spark: SparkSession, data_dir: str, start: int = 0, end: int | None = None, appended_dir: str | None = None
+    spark: SparkSession, data_dir: str, start: int = 0, end: int | None = None, appended: DataFrame | None = None
 ) -> DataFrame:
-    marked = _batch_parts(spark, data_dir, start, end, appended_dir)
+    marked = _batch_parts(spark, data_dir, start, end, appended)
     skipped = F.col("_done").isNotNull()
     processed = ~skipped & F.col("status").isNotNull()
     ok = F.col("status").isin("success", "no_digital_objects")
@@ -252,22 +247,48 @@ def run_build_api_index(spark: SparkSession, data_dir: str, out_dir: str) -> Dat
     return totals.join(found, "query_id", "full")
 
 
+def record_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Metadata, extracted text and number of transcriptions of every archive record."""
+    pages = archive.first_fetch_whole(read_table(spark, data_dir, "search_pages"))
+    return archive.record_documents(pages, *(read_table(spark, data_dir, x) for x in ("ocr_pages", "transcripts", "download_outcomes")))
+
+
+def stored_documents(tables: BatchTables) -> DataFrame:
+    """The record documents that earlier runs have stored, one row per record."""
+    return tables.read("documents", StructType.fromDDL(archive.DOCUMENT))
+
+
+def stored_master_rows(tables: BatchTables) -> DataFrame:
+    """The master index rows that earlier runs have added."""
+    return tables.read("master_index", StructType.fromDDL(", ".join(f"{c} string" for c in MASTER_COLUMNS)))
+
+
+def run_store_record_documents(spark: SparkSession, data_dir: str, out_dir: str) -> dict:
+    """Store the documents of all records that no earlier run has stored; returns how many are new."""
+    tables = BatchTables(spark, out_dir)
+    new = materialized(record_documents(spark, data_dir).join(stored_documents(tables).select("na_id"), "na_id", "left_anti"))
+    tables.append({"documents": new})
+    return {"n_stored": new.count()}
+
+
 def run_asset_batch_job(
-    spark: SparkSession, data_dir: str, master_dir: str, start: int = 0, end: int | None = None
+    spark: SparkSession, data_dir: str, out_dir: str, start: int = 0, end: int | None = None
 ) -> DataFrame:
-    """Append the batch's rows to the master index (CSV directory) and store per-record documents.
-
-    Appending adds part files and never rewrites earlier ones; each part
-    file carries its own header line. Rows appended by earlier runs count
-    as done, so a rerun after a stop adds only records still pending or
-    retried (no_record). Everything that reads the master index (the
-    counters, a one-row result, and the per-record documents) is done
-    before the append, which is the last step. Returns the batch counters.
+    """Add a batch's rows to the master index, with the documents of its records.
+
+    Both tables (`master_index`, `documents`) take up the batch together or
+    not at all, so a run after a stop starts where the last finished batch
+    ended. Records that earlier runs have dealt with count as done; only
+    those that the archive did not have are tried again. Returns the batch
+    counters.
     """
-    out = master_dir.rstrip("/")
-    appended = f"{out}/master_index"
+    tables = BatchTables(spark, out_dir)
+    appended = materialized(stored_master_rows(tables))
     counters = batch_counters(spark, data_dir, start, end, appended).collect()
     batch = materialized(run_asset_batch_rows(spark, data_dir, start, end, appended))
-    write_json_lines(batch, f"{out}/records", mode="append")
-    master_rows(batch).write.mode("append").option("header", True).option("emptyValue", "").csv(appended)
+    documents = (
+        record_documents(spark, data_dir).join(batch.select("na_id"), "na_id", "left_semi")
+        .join(stored_documents(tables).select("na_id"), "na_id", "left_anti")
+    )
+    tables.append({"documents": documents, "master_index": master_rows(batch)})
     return spark.createDataFrame(counters)

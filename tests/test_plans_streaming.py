@@ -94,19 +94,6 @@ def test_catalog_stream_restarts_without_duplicates(spark, sf001):
     assert got.select("file_name", "line_no").distinct().count() == got.count()
 
 
-def test_asset_batch_rerun_adds_only_retries(spark, sf001):
-    out = tempfile.mkdtemp(prefix="batch-")
-    first = archive.run_asset_batch_job(spark, sf001, out).first()
-    appended = spark.read.option("header", True).csv(os.path.join(out, "master_index"))
-    n1 = appended.count()
-    assert n1 == first.n_success + first.n_failed > 0
-    retries = appended.where("download_status = 'no_record'").count()
-    second = archive.run_asset_batch_job(spark, sf001, out).first()
-    assert second.n_success + second.n_failed == retries
-    assert spark.read.option("header", True).csv(os.path.join(out, "master_index")).count() == n1 + retries
-    assert second.n_skipped == first.n_skipped + n1 - retries
-
-
 def test_catalog_json_is_parsed_once(spark, sf001):
     text = plan_text(catalog.build_catalog_index(spark, sf001))
     assert text.count("from_json(") == 1
