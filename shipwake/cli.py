@@ -3,8 +3,8 @@
     python -m shipwake.cli JOB DATA_DIR OUT_DIR
     spark-submit --py-files shipwake.zip shipwake/cli.py JOB DATA_DIR OUT_DIR
 
-DATA_DIR holds the input tables as `<name>.parquet` (for `stage-log-files`,
-the log files themselves); OUT_DIR receives the job's outputs. The session comes from `SparkSession.builder.getOrCreate()`,
+DATA_DIR holds the input tables as `<name>.parquet` (for `stage-log-files`
+and `publish-observations`, the log files themselves); OUT_DIR receives the job's outputs. The session comes from `SparkSession.builder.getOrCreate()`,
 so master, memory and `spark.checkpoint.dir` (a shared folder on a
 cluster) are whatever spark-submit or the environment set.
 """
@@ -20,6 +20,7 @@ from shipwake.plans import archive, catalog, geo, graph, logfiles, observations,
 
 JOBS = {
     "stage-log-files": logfiles.run_stage_log_files,
+    "publish-observations": logfiles.run_publish_observations,
     "ingest-log-files": logfiles.run_ingest_log_files,
     "clean-observations": observations.run_clean_observations,
     "quarantine-observations": observations.run_observation_quarantine,

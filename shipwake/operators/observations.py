@@ -94,7 +94,7 @@ def without_jump_facts(untimed: DataFrame) -> DataFrame:
             "prev_eh": F.lit(None).cast("long"),
             "prev_lat": F.lit(None).cast("double"),
             "prev_lon": F.lit(None).cast("double"),
-            "prev_row_seq": F.lit(None).cast("long"),
+            "prev_row_seq": F.lit(None).cast(untimed.schema["row_seq"].dataType),
             "jump_nm": F.lit(None).cast("double"),
             "gap_hours": F.lit(None).cast("double"),
             "coord_flag": F.lit(False),

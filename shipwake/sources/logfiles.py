@@ -108,38 +108,41 @@ def accepted_lines(split: DataFrame) -> Column:
     return F.when(F.col("first_bad_line").isNull(), F.col("data"))
 
 
-def aligned_rows(split: DataFrame, columns: list[str] | None = None) -> DataFrame:
+def column_places(columns: list[str] = CANONICAL_COLUMNS) -> list[Column]:
+    """Place of each canonical column among the cells of `header`, 0 if it is absent."""
+    m = _canonical_map()
+    canon = F.transform("header", lambda h: F.coalesce(F.try_element_at(m, h), F.lit("")))
+    return [F.array_position(canon, c).cast("int").alias(f"_p_{c}") for c in columns]
+
+
+def aligned_columns(lines: DataFrame, columns: list[str] = CANONICAL_COLUMNS) -> DataFrame:
+    """Canonical columns of data lines (path, line_no, line) that carry the places of their file's columns."""
+    cells = lines.withColumn("_cells", F.split("line", "\t", -1))
+
+    def pick(c: str) -> Column:
+        p = F.col(f"_p_{c}")
+        return F.when(p > 0, F.nullif(F.get(F.col("_cells"), p - 1), F.lit(""))).alias(c)
+
+    return cells.select(
+        "path", "line_no", folder_name(F.col("path")).alias("ship"), file_name(F.col("path")).alias("source_file"),
+        *(pick(c) for c in columns),
+    )
+
+
+def aligned_rows(split: DataFrame, columns: list[str] = CANONICAL_COLUMNS) -> DataFrame:
     """One row per non-blank data line of accepted files, canonical columns as text.
 
     The cell position of each canonical column is worked out once per file,
     before the lines are exploded.
     """
-    cols = CANONICAL_COLUMNS if columns is None else columns
-    m = _canonical_map()
-    canon = F.transform("header", lambda h: F.coalesce(F.try_element_at(m, h), F.lit("")))
-    per_file = split.select(
-        "path",
-        *[F.array_position(canon, c).cast("int").alias(f"_p_{c}") for c in cols],
-        accepted_lines(split).alias("_data"),
-    )
-    positions = [f"_p_{c}" for c in cols]
+    per_file = split.select("path", *column_places(columns), accepted_lines(split).alias("_data"))
+    positions = [f"_p_{c}" for c in columns]
     # The outer form gets no inferred non-empty filter, which would inline
     # the whole-file split into a pushed-down condition; the empty row it
     # gives for a file without lines is dropped after the explode.
-    ok = per_file.select("path", *positions, F.posexplode_outer("_data").alias("_i", "_line"))
-    ok = ok.where(F.col("_line").isNotNull()).withColumn("_cells", F.split(F.col("_line"), "\t", -1))
-
-    def pick(c: str) -> Column:
-        p = F.col(f"_p_{c}")
-        return F.when(p > 0, F.nullif(F.get(F.col("_cells"), p - 1), F.lit("")))
-
-    return ok.select(
-        "path",
-        (F.col("_i") + 1).cast("int").alias("line_no"),
-        folder_name(F.col("path")).alias("ship"),
-        file_name(F.col("path")).alias("source_file"),
-        *[pick(c).alias(c) for c in cols],
-    )
+    lines = per_file.select("path", *positions, F.posexplode_outer("_data").alias("_i", "line"))
+    lines = lines.where(F.col("line").isNotNull()).withColumn("line_no", (F.col("_i") + 1).cast("int"))
+    return aligned_columns(lines, columns)
 
 
 def loadable(files: DataFrame) -> DataFrame:
