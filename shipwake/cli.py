@@ -3,8 +3,8 @@
     python -m shipwake.cli JOB DATA_DIR OUT_DIR
     spark-submit --py-files shipwake.zip shipwake/cli.py JOB DATA_DIR OUT_DIR
 
-DATA_DIR holds the input tables as `<name>.parquet` (for `stage-log-files`
-and `publish-observations`, the log files themselves); OUT_DIR receives the job's outputs. The session comes from `SparkSession.builder.getOrCreate()`,
+DATA_DIR holds the input tables as `<name>.parquet` (for `stage-log-files`,
+`publish-observations` and `load-catalog`, the files themselves); OUT_DIR receives the job's outputs. The session comes from `SparkSession.builder.getOrCreate()`,
 so master, memory and `spark.checkpoint.dir` (a shared folder on a
 cluster) are whatever spark-submit or the environment set.
 """
@@ -26,6 +26,7 @@ JOBS = {
     "quarantine-observations": observations.run_observation_quarantine,
     "geo-layers": geo.run_build_geo_layers,
     "coverage-graph": graph.run_build_coverage_graph,
+    "load-catalog": catalog.run_load_catalog_exports,
     "catalog-index": catalog.run_build_catalog_index,
     "api-index": archive.run_build_api_index,
     "asset-batch": archive.run_asset_batch_job,
@@ -50,7 +51,7 @@ def main(argv: list[str] | None = None) -> None:
     if isinstance(result, dict):
         print(json.dumps(result, default=str, sort_keys=True))
     else:
-        for row in result.collect():
+        for row in result.toLocalIterator():
             print(json.dumps(row.asDict(), default=str, sort_keys=True))
 
 

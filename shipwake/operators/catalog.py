@@ -10,21 +10,21 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
+from pyspark.sql.types import ArrayType, StructType
 
 from shipwake.functions import objects, titles
 from shipwake.operators.staging import computed_once
 from shipwake.schema import CATALOG_LINE, DEFAULT_RECORD_URL_PREFIX, RECORD_GROUP, SHIP_LOG_SERIES
 
 
-def parse_lines(lines: DataFrame, text: str = "value") -> DataFrame:
+def parse_lines(lines: DataFrame, text: str = "value", schema: StructType = CATALOG_LINE) -> DataFrame:
     """Add `rec` (the record struct, null on any error) to each line, parsing each line once.
 
     The parser stops at the end of the first value and would accept whatever
     follows it, so a line is read as a list that must hold exactly one object.
     """
     line = F.col(text)
-    items = F.from_json(F.concat(F.lit("["), line, F.lit("]")), ArrayType(CATALOG_LINE), {"allowSingleQuotes": "false"})
+    items = F.from_json(F.concat(F.lit("["), line, F.lit("]")), ArrayType(schema), {"allowSingleQuotes": "false"})
     one = F.filter(F.array(items), lambda x: (F.size(x) == 1) & F.rtrim(line).endswith("}"))
     return computed_once(lines, "rec", F.get(F.get(one, 0), 0)["record"])
 
@@ -104,6 +104,28 @@ def catalog_index(parsed: DataFrame, url_prefix: str = DEFAULT_RECORD_URL_PREFIX
     )
 
 
+def catalog_records(parsed: DataFrame) -> DataFrame:
+    """Every record of an export, whatever its series, as one typed row (of lines parsed with ids as text).
+
+    Absent lists are empty; other absent members are null.
+    """
+    rec = F.col("rec")
+    start, end = catalog_dates(rec)
+
+    def listed(items: Column, names: dict[str, str]) -> Column:
+        kind = f"array<struct<{', '.join(f'{new}: string' for new in names.values())}>>"
+        rows = F.transform(items, lambda x: F.struct(*(x[old].alias(new) for old, new in names.items())))
+        return F.coalesce(rows, F.array().cast(kind))
+
+    return parsed.where(rec.isNotNull()).select(
+        "file_name", "line_no", rec["naId"].alias("na_id"), rec["title"].alias("title"),
+        rec["levelOfDescription"].alias("level"), rec["availableOnline"].alias("available_online"),
+        start.alias("start_date"), end.alias("end_date"),
+        listed(rec["ancestors"], {"levelOfDescription": "level", "naId": "na_id"}).alias("ancestors"),
+        listed(rec["digitalObjects"], {"objectUrl": "url", "objectFilename": "filename", "objectType": "type"}).alias("objects"),
+    )
+
+
 def catalog_counters(parsed: DataFrame) -> DataFrame:
     """Lines kept, skipped and in error per file, plus a total row (file_name null)."""
     status = line_status(F.col("rec"))

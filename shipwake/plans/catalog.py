@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from shipwake.functions import objects, titles
 from shipwake.operators import catalog
 from shipwake.plans.observations import cleaned
-from shipwake.schema import DEFAULT_RECORD_URL_PREFIX
-from shipwake.sinks.writers import write_csv, write_parquet
+from shipwake.schema import CATALOG_EXPORT_LINE, DEFAULT_RECORD_URL_PREFIX
+from shipwake.sinks.writers import materialized, write_csv, write_parquet
+from shipwake.sources import loglines
 from shipwake.sources.tables import read_table
 
 
@@ -70,6 +71,32 @@ def record_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def load_catalog_exports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All records of the catalog export with their ancestors and digital objects."""
+    lines = read_table(spark, data_dir, "catalog_lines")
+    return catalog.catalog_records(catalog.parse_lines(lines, schema=CATALOG_EXPORT_LINE))
+
+
+def run_load_catalog_exports(spark: SparkSession, export_dir: str, out_dir: str) -> DataFrame:
+    """Load all .jsonl files of a folder; returns records and bad lines per file.
+
+    Writes the tables records and bad_lines (file_name, line_no, value).
+    Lines are parsed once; large files are read by several tasks.
+    """
+    out = out_dir.rstrip("/")
+    lines = materialized(loglines.placed(loglines.text_lines(spark, export_dir, "*.jsonl")))
+    shifts = loglines.ranges(lines).select("path", "start", "shift")
+    number = (F.col("place") - F.col("shift") + 1).cast("int")
+    lines = lines.join(shifts, ["path", "start"]).select(F.col("path").alias("file_name"), number.alias("line_no"), F.col("line").alias("value"))
+    parsed = catalog.parse_lines(lines, schema=CATALOG_EXPORT_LINE)
+    parsed = materialized(parsed.withColumn("value", F.when(F.col("rec").isNull(), F.col("value"))))
+    write_parquet(catalog.catalog_records(parsed), f"{out}/records")
+    write_parquet(parsed.where(F.col("rec").isNull()).drop("rec"), f"{out}/bad_lines")
+    counts = parsed.groupBy("file_name").agg(F.count("rec").alias("n_records"), F.count_if(F.col("rec").isNull()).alias("n_bad_lines"))
+    write_parquet(counts, f"{out}/files")
+    return spark.read.parquet(f"{out}/files")
+
+
 def ship_name_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     return _records(spark, data_dir).select(
         "file_name", "line_no", _title().alias("title"), titles.ship_name_catalog(_title()).alias("ship_name")

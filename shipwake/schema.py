@@ -138,6 +138,16 @@ RECORD = T.StructType([
 # One catalog export line.
 CATALOG_LINE = T.StructType([T.StructField("record", RECORD)])
 
+# The same line for loading whole exports: ids as text, whether written as numbers or quoted.
+CATALOG_EXPORT_LINE = T.StructType([T.StructField("record", T.StructType([
+    *(f for f in RECORD.fields if f.name not in ("naId", "ancestors", "physicalOccurrences")),
+    T.StructField("naId", T.StringType()),
+    T.StructField("ancestors", T.ArrayType(T.StructType([
+        T.StructField("levelOfDescription", T.StringType()),
+        T.StructField("naId", T.StringType()),
+    ]))),
+]))])
+
 # One staged page of search results.
 SEARCH_PAGE = T.StructType([
     T.StructField("body", T.StructType([

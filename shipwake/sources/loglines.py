@@ -1,4 +1,4 @@
-"""Log files of any size, read line by line from a folder.
+"""Text files of any size, read line by line from a folder: logs and catalog exports.
 
 Spark cuts large files into ranges of bytes and repairs the lines at their
 edges, so one file may be read by many tasks. A line's number and header are
@@ -7,8 +7,8 @@ it came from and its place in the order of reading. A small table of ranges,
 with the number of lines in each and the first of them, then gives each
 range its file's header and the number of its first line.
 
-Rows, line numbers and rejects equal those of `logfiles`, which takes whole
-files as rows of a table.
+Rows, line numbers and rejects of logs equal those of `logfiles`, which takes
+whole files as rows of a table.
 """
 
 from __future__ import annotations
@@ -37,20 +37,31 @@ def folder_files(spark: SparkSession, folder: str) -> DataFrame:
     return files.withColumn("path", below(F.col("path"), root_of(spark, folder))).where(F.col("path").endswith(".tsv"))
 
 
-def folder_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Lines with text of all .tsv files in a folder: path, start, place, line.
+def text_lines(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
+    """Lines of all files in a folder whose names fit a pattern: path below the folder, start, line.
 
     `start` is the first byte of the range that a line was read in; ranges
-    have up to `spark.sql.files.maxPartitionBytes`. `place` grows by one from
-    line to line of a range. Places depend on how files are dealt to tasks,
-    so store the result before using it more than once.
+    have up to `spark.sql.files.maxPartitionBytes`.
     """
-    read = spark.read.option("recursiveFileLookup", True).option("pathGlobFilter", "*.tsv").option("lineSep", "\n").text(folder)
+    read = spark.read.option("recursiveFileLookup", True).option("pathGlobFilter", pattern).option("lineSep", "\n").text(folder)
     # file names come encoded as in links, where a plus sign stands for itself
     path = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
     line = F.regexp_replace(F.make_valid_utf8("value"), "\r\\z", "")
-    lines = read.select(below(path, root_of(spark, folder)).alias("path"), F.col("_metadata.file_block_start").alias("start"), line.alias("line"))
-    return lines.where(F.col("line") != "").withColumn("place", F.monotonically_increasing_id())
+    return read.select(below(path, root_of(spark, folder)).alias("path"), F.col("_metadata.file_block_start").alias("start"), line.alias("line"))
+
+
+def placed(lines: DataFrame) -> DataFrame:
+    """Lines with their `place`, which grows by one from line to line of a range.
+
+    Places depend on how files are dealt to tasks, so store the result
+    before using it more than once.
+    """
+    return lines.withColumn("place", F.monotonically_increasing_id())
+
+
+def folder_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Placed lines with text of all log files (.tsv) in a folder."""
+    return placed(text_lines(spark, folder, "*.tsv").where(F.col("line") != ""))
 
 
 def ranges(lines: DataFrame) -> DataFrame:
