@@ -14,7 +14,7 @@ from shipwake.sinks.writers import write_parquet
 COMMITS = StructType([StructField("batch", StringType())])
 
 
-def read_if_there(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+def read_if_there(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
     """A Parquet table, or no rows where nothing has been written yet."""
     try:
         return spark.read.schema(schema).parquet(path)

@@ -1,47 +1,37 @@
 """Current download status per record, kept up to date as outcomes stream in.
 
-A streaming aggregate keeps, per record, the latest outcome in the state
-store (checkpointed), so late rows with an older finish time never win and
-exact repeats change nothing. Each micro-batch emits only the records it
-changed (update mode) into a batch folder; the status table is the newest
-emitted row per record.
+The table holds each record's latest outcome. Late rows with an older finish
+time never replace it, and exact repeats change nothing. The table itself is
+the state: nothing about past outcomes is kept in memory between batches.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from shipwake.operators.archive import latest_outcome, outcome_status
-from shipwake.streaming.common import read_batches, run_available, with_batch_id, write_batch
+from shipwake.streaming.common import run_available
+from shipwake.streaming.current import CurrentTable
 
-_STATUS = T.StructType([
-    T.StructField("na_id", T.StringType()),
-    T.StructField("batch", T.LongType()),
-    T.StructField("finished_at", T.TimestampType()),
-    T.StructField("status", T.StringType()),
-])
+_OUTCOME = "na_id string, batch_id long, finished_at timestamp, record_found boolean, n_objects int, failures int"
 
 
-def start(outcomes: DataFrame, out_dir: str, checkpoint: str | None = None):
-    latest = outcomes.groupBy("na_id").agg(latest_outcome().alias("o"))
-    rows = latest.select(
-        "na_id",
-        F.col("o.batch_id").alias("batch"),
-        F.col("o.finished_at").alias("finished_at"),
-        outcome_status(F.col("o")).alias("status"),
-    )
+def _latest(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("na_id").agg(latest_outcome().alias("o")).select("na_id", "o.*")
+
+
+def table(spark: SparkSession, out_dir: str) -> CurrentTable:
+    return CurrentTable(spark, f"{out_dir}/status", _OUTCOME, ["na_id"], _latest)
 
+
+def start(outcomes: DataFrame, out_dir: str, checkpoint: str | None = None):
     def handle(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, f"{out_dir}/status_log", batch_id)
+        table(batch.sparkSession, out_dir).merge(batch)
 
-    writer = rows.writeStream.outputMode("update").foreachBatch(handle)
-    return run_available(writer, checkpoint or f"{out_dir}/_checkpoint")
+    return run_available(outcomes.writeStream.foreachBatch(handle), checkpoint or f"{out_dir}/_checkpoint")
 
 
 def current(spark: SparkSession, out_dir: str) -> DataFrame:
-    """Newest emitted status per record."""
-    log = read_batches(spark, f"{out_dir}/status_log", with_batch_id(_STATUS))
-    newest = F.row_number().over(Window.partitionBy("na_id").orderBy(F.desc("batch_id")))
-    return log.withColumn("_rn", newest).where("_rn = 1").select("na_id", "finished_at", "status")
+    """Status of the latest outcome of every record."""
+    return table(spark, out_dir).rows().select("na_id", "finished_at", outcome_status(F.struct("record_found", "n_objects", "failures")).alias("status"))

@@ -1,39 +1,37 @@
 """Keep-first dedup of observations arriving as a stream.
 
-A streaming aggregate per (ship, hour) keeps the row with the smallest
-(source_file, row_seq) in the state store, so a row that arrives after the
-row it should replace still wins. Null-hour rows of a ship share one key.
-Each micro-batch emits the keys it changed; the result is the newest
-emitted winner per key.
+The table holds one row per ship and hour, the one with the smallest
+(source_file, row_seq). A row that arrives after the row it should replace
+still replaces it. A ship's rows without a time share one key.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from shipwake.functions.numbers import safe_double
-from shipwake.functions.timeparse import as_instant, log_datetime
+from shipwake.functions.timeparse import log_instant
 from shipwake.operators.observations import temp_dry_flag
-from shipwake.streaming.common import read_batches, run_available, with_batch_id, write_batch
+from shipwake.streaming.common import run_available
+from shipwake.streaming.current import CurrentTable
 
-_KEPT = T.StructType([
-    T.StructField("ship", T.StringType()),
-    T.StructField("datetime", T.TimestampNTZType()),
-    T.StructField("row_seq", T.LongType()),
-    T.StructField("at_anchor", T.BooleanType()),
-    T.StructField("lat", T.DoubleType()),
-    T.StructField("lon", T.DoubleType()),
-    T.StructField("temp_dry", T.DoubleType()),
-    T.StructField("temp_dry_flag", T.BooleanType()),
-])
+_KEPT = "ship string, datetime timestamp, source_file string, row_seq long, at_anchor boolean, lat double, lon double, temp_dry double, temp_dry_flag boolean"
+
+
+def _first(rows: DataFrame) -> DataFrame:
+    first = F.min(F.struct("source_file", "row_seq", "at_anchor", "lat", "lon", "temp_dry", "temp_dry_flag"))
+    return rows.groupBy("ship", "datetime").agg(first.alias("k")).select("ship", "datetime", "k.*")
+
+
+def table(spark: SparkSession, out_dir: str) -> CurrentTable:
+    return CurrentTable(spark, f"{out_dir}/kept", _KEPT, ["ship", "datetime"], _first)
 
 
 def start(raw: DataFrame, out_dir: str, checkpoint: str | None = None):
     typed = raw.select(
         "ship",
-        log_datetime(F.col("date"), F.col("hour")).alias("datetime"),
+        log_instant(F.col("date"), F.col("hour")).alias("datetime"),
         "source_file",
         "row_seq",
         F.col("distance").eqNullSafe("a").alias("at_anchor"),
@@ -41,23 +39,13 @@ def start(raw: DataFrame, out_dir: str, checkpoint: str | None = None):
         safe_double("lon").alias("lon"),
         safe_double("temp_dry").alias("temp_dry"),
     ).withColumn("temp_dry_flag", temp_dry_flag("temp_dry"))
-    first = F.min(F.struct("source_file", "row_seq", "at_anchor", "lat", "lon", "temp_dry", "temp_dry_flag"))
-    kept = typed.groupBy("ship", "datetime").agg(first.alias("k")).select(
-        "ship", "datetime", "k.row_seq", "k.at_anchor", "k.lat", "k.lon", "k.temp_dry", "k.temp_dry_flag"
-    )
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, f"{out_dir}/kept_log", batch_id)
+        table(batch.sparkSession, out_dir).merge(batch)
 
-    writer = kept.writeStream.outputMode("update").foreachBatch(handle)
-    return run_available(writer, checkpoint or f"{out_dir}/_checkpoint")
+    return run_available(typed.writeStream.foreachBatch(handle), checkpoint or f"{out_dir}/_checkpoint")
 
 
 def current(spark: SparkSession, out_dir: str) -> DataFrame:
-    log = read_batches(spark, f"{out_dir}/kept_log", with_batch_id(_KEPT))
-    w = Window.partitionBy("ship", "datetime").orderBy(F.desc("batch_id"))
-    newest = log.withColumn("_rn", F.row_number().over(w)).where("_rn = 1")
-    return newest.select(
-        "row_seq", "ship", as_instant(F.col("datetime")).alias("datetime"),
-        "at_anchor", "lat", "lon", "temp_dry", "temp_dry_flag",
-    )
+    """The kept row of every ship and hour."""
+    return table(spark, out_dir).rows().select("row_seq", "ship", "datetime", "at_anchor", "lat", "lon", "temp_dry", "temp_dry_flag")
