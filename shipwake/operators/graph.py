@@ -2,19 +2,21 @@
 
 Edges are counted in one pass: each cleaned row is exploded into the
 variable groups it carries and counted per (ship, period, group), so the
-nine group counts share one scan and one shuffle. Node sizes and edge
-weights are scaled within their type by a window over the small edge
-tables only.
+nine group counts share one scan and one shuffle. Sizes and weights are
+scaled by the extremes of each type, which a small aggregate gives; the
+tables they are taken from are stored first, so edges are counted once.
 """
 
 from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shipwake.operators.sequence import with_rank
 from shipwake.schema import NUMERIC_COLUMNS, VARIABLE_GROUPS, VARIABLE_ORDER
+from shipwake.sinks.writers import materialized
 
 # Node size ranges per node type: (smallest, largest).
 NODE_SIZE_RANGE = {"decade": (25.0, 60.0), "variable": (25.0, 55.0), "ship": (15.0, 50.0)}
@@ -97,8 +99,10 @@ def node_sizes(edges_decade: DataFrame) -> DataFrame:
         .otherwise(F.concat(F.lit("s_"), "key"))
     )
     label = F.when(F.col("node_type") == "decade", F.concat("key", F.lit("s"))).otherwise(F.col("key"))
-    w = Window.partitionBy("node_type")
-    tmin, tmax = F.min("total").over(w), F.max("total").over(w)
+    totals = materialized(totals)
+    extremes = totals.groupBy("node_type").agg(F.min("total").alias("_min"), F.max("total").alias("_max"))
+    totals = totals.join(extremes, "node_type")
+    tmin, tmax = F.col("_min"), F.col("_max")
     smin = _by_type({t: r[0] for t, r in NODE_SIZE_RANGE.items()})
     smax = _by_type({t: r[1] for t, r in NODE_SIZE_RANGE.items()})
     size = F.when(tmin == tmax, (smin + smax) / 2).otherwise(
@@ -134,13 +138,16 @@ def graph_edges(edges_decade: DataFrame) -> DataFrame:
 
 
 def edge_widths(graph: DataFrame) -> DataFrame:
-    m = F.max("count").over(Window.partitionBy())
-    return graph.withColumn("width", WIDTH_MIN + WIDTH_SPAN * F.col("count").cast("double") / m)
+    graph = materialized(graph)
+    heaviest = graph.agg(F.max("count")).scalar()
+    return graph.withColumn("width", WIDTH_MIN + WIDTH_SPAN * F.col("count").cast("double") / heaviest)
 
 
 def edge_weights(graph: DataFrame) -> DataFrame:
-    r = F.col("count").cast("double") / F.max("count").over(Window.partitionBy("edge_type"))
-    return graph.select(
+    graph = materialized(graph)
+    heaviest = graph.groupBy("edge_type").agg(F.max("count").alias("_max"))
+    r = F.col("count").cast("double") / F.col("_max")
+    return graph.join(heaviest, "edge_type").select(
         "source", "target", "edge_type", "count",
         (0.5 + 4 * r).alias("weight_a"), (0.3 + 3 * r).alias("weight_b"),
     )
@@ -153,10 +160,8 @@ def layout_rank(nodes: DataFrame) -> DataFrame:
         F.when(F.col("node_type") == "decade", F.col("key").cast("long"))
         .when(F.col("node_type") == "variable", var_ord)
     )
-    w = Window.partitionBy("node_type").orderBy(order, F.col("key"))
-    i = (F.row_number().over(w) - 1).cast("double")
-    n = F.count(F.lit(1)).over(Window.partitionBy("node_type"))
-    pos = F.when(n == 1, F.lit(0.5)).otherwise(i / (n - 1))
-    return nodes.select("node_id", "node_type", pos.alias("pos")).withColumn(
+    ranked = with_rank(nodes, "node_type", [order, F.col("key")])
+    pos = F.when(F.col("_size") == 1, F.lit(0.5)).otherwise(F.col("_rank").cast("double") / (F.col("_size") - 1))
+    return ranked.select("node_id", "node_type", pos.alias("pos")).withColumn(
         "pinned", -1000 + 2000 * F.col("pos")
     )

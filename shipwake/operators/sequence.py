@@ -20,6 +20,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shipwake.sinks.writers import materialized
+
 SLOT = "_slot"
 SPREAD = 64
 
@@ -137,3 +139,24 @@ def with_running_count(
     w = bucket_window(keys, bucket, order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     running = F.col("_offset") + F.sum(F.col(flag).cast("long")).over(w)
     return joined.withColumn(out, F.when(F.col(bucket).isNotNull(), running)).drop("_offset")
+
+
+def with_rank(df: DataFrame, key: str, order: Sequence[Column]) -> DataFrame:
+    """Add `_rank` (from 0) and `_size` of each key's rows in a given order, however many a key has.
+
+    Rows are sorted by ranges that may cut through a key. A small table of
+    ranges then tells how many rows of the key lie in earlier ones. Rows
+    that are equal in key and order are numbered in any order; keys must not
+    be null.
+    """
+    names = [f"_order{i}" for i in range(len(order))]
+    df = df.withColumns(dict(zip(names, order)))
+    ranged = df.repartitionByRange(key, *names).sortWithinPartitions(key, *names)
+    # stored, as ranges and places may come out otherwise when worked out again
+    rows = materialized(ranged.withColumns({"_range": F.spark_partition_id(), "_place": F.monotonically_increasing_id()}))
+    ranges = rows.groupBy(key, "_range").agg(F.min("_place").alias("_first"), F.count(F.lit(1)).alias("_n"))
+    whole = Window.partitionBy(key)
+    before = F.coalesce(F.sum("_n").over(whole.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    ranges = ranges.select(key, "_range", (F.col("_first") - before).alias("_shift"), F.sum("_n").over(whole).alias("_size"))
+    ranked = rows.join(ranges, [key, "_range"]).withColumn("_rank", F.col("_place") - F.col("_shift"))
+    return ranked.drop(*names, "_range", "_place", "_shift")
