@@ -138,8 +138,13 @@ def keep_first_untimed(df: DataFrame) -> DataFrame:
 
 
 def keep_first(df: DataFrame) -> DataFrame:
-    """One row per (ship, datetime), null datetimes of a ship counting as one group."""
-    return keep_first_timed(df).unionByName(keep_first_untimed(df))
+    """One row per (ship, datetime), null datetimes of a ship counting as one group.
+
+    Spark keeps the first row of each group in every map task before the
+    shuffle, so a mass of rows for one hour sends few of them on.
+    """
+    w = Window.partitionBy("ship", "eh").orderBy("source_file", "row_seq")
+    return df.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
 
 
 def flagged_observations(raw: DataFrame) -> DataFrame:
@@ -217,8 +222,8 @@ def quarantine(raw: DataFrame) -> DataFrame:
         F.when((lat < -90) | (lat > 90), F.lit("lat_range")),
         F.when((lon < -180) | (lon > 180), F.lit("lon_range")),
     ]
-    out = staged.select("row_seq", "ship", "source_file", F.array_compact(F.array(*reasons)).alias("reasons"))
-    return out.where(F.size("reasons") > 0)
+    out = computed_once(staged, "reasons", F.array_compact(F.array(*reasons)))
+    return out.where(F.size("reasons") > 0).select("row_seq", "ship", "source_file", "reasons")
 
 
 def quarantine_counts(quarantined: DataFrame) -> DataFrame:

@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shipwake.functions import objects, titles
+from shipwake.functions.timeparse import log_instant
 from shipwake.operators import catalog
-from shipwake.plans.observations import cleaned
+from shipwake.plans.observations import raw_observations
 from shipwake.schema import CATALOG_EXPORT_LINE, DEFAULT_RECORD_URL_PREFIX
 from shipwake.sinks.writers import materialized, write_csv, write_parquet
 from shipwake.sources import loglines
@@ -138,7 +139,9 @@ def ship_archive_crosswalk(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count_distinct("naid").alias("n_records"),
         F.min("ship_name").alias("catalog_ship"),
     )
-    obs = cleaned(spark, data_dir).where(F.col("datetime").isNotNull()).groupBy(
+    # one row stays of each ship's hour, so counting the hours is enough
+    hours = raw_observations(spark, data_dir).select("ship", log_instant(F.col("date"), F.col("hour")).alias("datetime")).distinct()
+    obs = hours.where(F.col("datetime").isNotNull()).groupBy(
         F.lower(F.regexp_replace("ship", "_", " ")).alias("name_key"),
         F.year("datetime").alias("year"),
     ).agg(F.count(F.lit(1)).alias("n_obs_rows"), F.min("ship").alias("obs_ship"))

@@ -97,7 +97,7 @@ def run_build_geo_layers(spark: SparkSession, data_dir: str, out_dir: str) -> di
     features = features.repartition("ship", F.pmod(F.xxhash64("value"), F.lit(8)))
     features.write.mode("overwrite").partitionBy("ship").text(f"{out}/points")
     seg = segmented_from(clean)
-    lines = tracks.track_lines(seg)
+    lines = tracks.track_lines(seg).repartition("ship", F.pmod("segment_id", F.lit(8)))
     write_parquet(lines, f"{out}/tracks", partition_by=["ship"])
     lines_back = spark.read.parquet(f"{out}/tracks")
     totals = lines_back.groupBy("ship").agg(

@@ -6,21 +6,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shipwake.operators import graph
-from shipwake.plans.observations import cleaned
+from shipwake.plans.observations import kept
 from shipwake.sinks.writers import write_parquet
 
 
 def row_variable_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    c = cleaned(spark, data_dir)
+    c = kept(spark, data_dir)
     return c.select("row_seq", graph.group_names(c).alias("groups"))
 
 
 def edges_year(spark: SparkSession, data_dir: str) -> DataFrame:
-    return graph.edges(cleaned(spark, data_dir), "year")
+    return graph.edges(kept(spark, data_dir), "year")
 
 
 def edges_decade(spark: SparkSession, data_dir: str) -> DataFrame:
-    return graph.edges(cleaned(spark, data_dir), "decade")
+    return graph.edges(kept(spark, data_dir), "decade")
 
 
 def edge_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:

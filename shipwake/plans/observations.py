@@ -31,6 +31,11 @@ def cleaned(spark: SparkSession, data_dir: str) -> DataFrame:
     return obs.clean_all(raw_observations(spark, data_dir))
 
 
+def kept(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same rows without jump flags, for which no scan in time order is needed."""
+    return obs.keep_first(obs.parse_observations(raw_observations(spark, data_dir)))
+
+
 def log_datetimes(spark: SparkSession, data_dir: str) -> DataFrame:
     raw = raw_observations(spark, data_dir)
     return raw.select("row_seq", log_instant(F.col("date"), F.col("hour")).alias("datetime"))
@@ -78,11 +83,11 @@ def dataset_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def coverage_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    return summary.coverage_report(cleaned(spark, data_dir))
+    return summary.coverage_report(kept(spark, data_dir))
 
 
 def top_ships_underway(spark: SparkSession, data_dir: str) -> DataFrame:
-    return summary.top_ships_underway(cleaned(spark, data_dir))
+    return summary.top_ships_underway(kept(spark, data_dir))
 
 
 def raw_text_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -108,8 +113,7 @@ def coord_jump_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def keep_first_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
-    kept = obs.keep_first(obs.parse_observations(raw_observations(spark, data_dir)))
-    return kept.select("row_seq", "ship", as_instant(F.col("datetime")).alias("datetime"))
+    return kept(spark, data_dir).select("row_seq", "ship", as_instant(F.col("datetime")).alias("datetime"))
 
 
 def dedup_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -124,9 +128,9 @@ def ship_hour_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     each day's last hour forward; it reads the kept rows twice, from a
     stored copy.
     """
-    kept = obs.keep_first_timed(obs.parse_observations(raw_observations(spark, data_dir)))
-    kept = materialized(kept.select("row_seq", "ship", "datetime", "eh", obs.BUCKET))
-    return obs.hour_gaps(kept, min_hours=6)
+    hours = kept(spark, data_dir).where(F.col("eh").isNotNull())
+    hours = materialized(hours.select("row_seq", "ship", "datetime", "eh", obs.BUCKET))
+    return obs.hour_gaps(hours, min_hours=6)
 
 
 def underway_sea_temp_by_decade(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -152,7 +156,7 @@ def approx_distinct_ship_hours(spark: SparkSession, data_dir: str, rsd: float =
 
 def approx_temperature_quantiles(spark: SparkSession, data_dir: str, accuracy: int = 10000) -> DataFrame:
     """Per ship and measure: exact count and approximate quartiles of finite values."""
-    c = cleaned(spark, data_dir)
+    c = kept(spark, data_dir)
     long = c.select(
         "ship",
         F.expr("stack(2, 'temp_dry', temp_dry, 'temp_water', temp_water) as (measure, value)"),
@@ -166,7 +170,7 @@ def approx_temperature_quantiles(spark: SparkSession, data_dir: str, accuracy: i
 
 def year_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Year range and sorted distinct years per ship and over all ships (ship null)."""
-    c = cleaned(spark, data_dir).where(F.col("datetime").isNotNull())
+    c = kept(spark, data_dir).where(F.col("datetime").isNotNull())
     years = c.select("ship", F.year("datetime").alias("year")).distinct()
     prof = years.rollup("ship").agg(
         F.min("year").alias("min_year"),

@@ -9,7 +9,7 @@ from shipwake.functions.timeparse import as_instant
 from shipwake.operators import observations as obs
 from shipwake.operators import studies
 from shipwake.plans import geo
-from shipwake.plans.observations import cleaned, raw_observations
+from shipwake.plans.observations import cleaned, kept, raw_observations
 from shipwake.sinks.writers import write_parquet
 from shipwake.sources.tables import read_table
 
@@ -24,11 +24,11 @@ def noon_positions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def wind_direction_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return studies.wind_direction_counts(cleaned(spark, data_dir))
+    return studies.wind_direction_counts(kept(spark, data_dir))
 
 
 def ice_observation_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    return studies.ice_observation_summary(cleaned(spark, data_dir))
+    return studies.ice_observation_summary(kept(spark, data_dir))
 
 
 def track_length_by_decade(spark: SparkSession, data_dir: str) -> DataFrame:

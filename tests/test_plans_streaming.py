@@ -8,6 +8,7 @@ import tempfile
 import pytest
 
 from shipwake.plans import archive, catalog, geo, graph, logfiles, observations
+from shipwake.schema import NUMERIC_COLUMNS
 from shipwake.streaming import catalog_index
 from shipwake.streaming.common import dir_stream
 
@@ -44,6 +45,21 @@ def test_ordered_scan_shuffles_once_on_ship_and_day(spark, sf001):
     assert len(on_ship_day) == 1
 
 
+@pytest.mark.parametrize("job", [graph.edges_decade, observations.coverage_report, observations.keep_first_dedup, catalog.ship_archive_crosswalk], ids=lambda j: j.__name__)
+def test_observations_are_read_once(spark, sf001, job):
+    assert plan_text(job(spark, sf001)).count("obs_raw.parquet") == 1
+
+
+def test_groups_are_cut_to_their_first_row_before_the_shuffle(spark, sf001):
+    text = plan_text(observations.keep_first_dedup(spark, sf001))
+    assert re.search(r"Exchange.*\n.*WindowGroupLimit.*Partial", text)
+
+
+def test_quarantine_reads_each_number_once(spark, sf001):
+    text = plan_text(observations.observation_quarantine(spark, sf001))
+    assert text.count("regexp_extract(") == len(NUMERIC_COLUMNS) + 2  # and once the date and the hour
+
+
 def test_clean_job_writes_flagged_dedup_and_reports(spark, sf001):
     out = tempfile.mkdtemp(prefix="clean-")
     stats = observations.run_clean_observations(spark, sf001, out)
