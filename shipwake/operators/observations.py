@@ -6,7 +6,7 @@ before deduplication and the kept rows inherit it.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shipwake.functions.geo import planar_jump_nm
@@ -65,6 +65,12 @@ def parse_observations(raw: DataFrame) -> DataFrame:
 JUMP_ORDER = ["eh", "source_file", "row_seq"]
 
 
+def _jumps(distance: Column) -> Column:
+    """Whether a distance within the hour is a jump; false when unknown."""
+    # NaN (from inf - inf) is not a jump: Spark orders NaN above every number
+    return F.coalesce((distance > JUMP_NM) & ~F.isnan(distance), F.lit(False))
+
+
 def with_jump_facts(timed: DataFrame) -> DataFrame:
     """Add previous-row facts and coord_flag per ship in (datetime, source_file, row_seq) order.
 
@@ -80,8 +86,7 @@ def with_jump_facts(timed: DataFrame) -> DataFrame:
     )
     jump = planar_jump_nm(F.col("prev_lat"), F.col("prev_lon"), F.col("lat"), F.col("lon"))
     gap = F.col("eh") - F.col("prev_eh")
-    # NaN (from inf - inf) is not a jump: Spark orders NaN above every number
-    flag = (jump > JUMP_NM) & ~F.isnan(jump) & (gap <= JUMP_MAX_GAP_H) & (gap >= 0)
+    flag = _jumps(jump) & (gap <= JUMP_MAX_GAP_H) & (gap >= 0)
     return df.withColumns(
         {"jump_nm": jump, "gap_hours": gap.cast("double"), "coord_flag": F.coalesce(flag, F.lit(False))}
     )
@@ -110,33 +115,6 @@ def _untimed(df: DataFrame) -> DataFrame:
     return df.where(F.col("eh").isNull())
 
 
-def _first_per_group(df: DataFrame) -> DataFrame:
-    """Row number per (ship, datetime) group in (source_file, row_seq) order.
-
-    Partitioned by (ship, bucket, slot, eh): the same groups as (ship,
-    datetime) for timed rows, and co-partitioned with the ordered scans so no
-    new exchange is needed.
-    """
-    w = Window.partitionBy("ship", BUCKET, SLOT, "eh").orderBy("source_file", "row_seq")
-    return df.withColumn("_rn", F.row_number().over(w))
-
-
-def keep_first_timed(df: DataFrame) -> DataFrame:
-    """Kept rows with a datetime: smallest (source_file, row_seq) per ship-hour."""
-    return _first_per_group(_timed(df)).where(F.col("_rn") == 1).drop("_rn")
-
-
-def keep_first_untimed(df: DataFrame) -> DataFrame:
-    """Kept row among a ship's rows without datetime (they form one group).
-
-    A first-row window per ship: Spark keeps the first row of each ship in
-    every map task before the shuffle, so even a ship with a mass of such
-    rows sends at most one row per task to the final pick.
-    """
-    w = Window.partitionBy("ship").orderBy("source_file", "row_seq")
-    return _untimed(df).withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
-
-
 def keep_first(df: DataFrame) -> DataFrame:
     """One row per (ship, datetime), null datetimes of a ship counting as one group.
 
@@ -157,11 +135,20 @@ def flagged_observations(raw: DataFrame) -> DataFrame:
 
 
 def clean_all(raw: DataFrame) -> DataFrame:
-    """Cleaned, deduplicated rows including the kept null-datetime row per ship."""
+    """Cleaned, deduplicated rows including the kept null-datetime row per ship.
+
+    A kept row is the first of its hour, so the ship's row before it is the
+    last of an earlier hour, and only the hour just before can make a jump.
+    The last positions of all hours are therefore enough to flag the kept
+    rows. Both they and the kept rows are picked in every map task before the
+    shuffle: however many rows report one hour, no task receives them all.
+    """
     parsed = parse_observations(raw)
-    timed = keep_first_timed(with_jump_facts(_timed(parsed)))
-    untimed = keep_first_untimed(without_jump_facts(_untimed(parsed)))
-    return timed.unionByName(untimed)
+    last = _timed(parsed).groupBy("ship", "eh").agg(F.max(F.struct("source_file", "row_seq", "lat", "lon")).alias("_last"))
+    before = last.select("ship", (F.col("eh") + 1).alias("eh"), "_last")
+    return keep_first(parsed).join(before, ["ship", "eh"], "left").withColumn(
+        "coord_flag", _jumps(planar_jump_nm(F.col("_last.lat"), F.col("_last.lon"), F.col("lat"), F.col("lon")))
+    ).drop("_last")
 
 
 def clean_select(df: DataFrame) -> DataFrame:

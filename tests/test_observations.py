@@ -1,5 +1,7 @@
 """Cleaning, jump flags, dedup, track segments and coverage edges on built rows."""
 
+import random
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -167,3 +169,18 @@ def test_edge_sums_agree_by_decade_and_by_ship(spark, sf001):
     by_decade = ed.groupBy("decade").agg(F.sum("count").alias("n")).agg(F.sum("n")).first()[0]
     by_ship = ed.groupBy("ship").agg(F.sum("count").alias("n")).agg(F.sum("n")).first()[0]
     assert by_decade == by_ship > 0
+
+
+def test_an_hour_with_a_mass_of_rows(spark):
+    r = random.Random(4)
+    rows = [at(r.randrange(24), r.choice([0, 0.5, 3, None]), r.choice([0, 1, 179]), day=f"1880-01-0{r.randrange(1, 4)}", source_file=r.choice("ABC"), ship=r.choice("ST")) for _ in range(1200)]
+    rows += [at(7, r.choice([0, 3]), 0, source_file=r.choice("ABC"), ship="T") for _ in range(1500)]
+    rows += [at(7, 0, 0, day="none", source_file=r.choice("ABC"), ship="T") for _ in range(600)]
+    raw = raw_rows(spark, rows).repartition(16)
+    want = {}
+    for row in obs.flagged_observations(raw).collect():
+        key = row.ship, row.eh
+        want[key] = min(want.get(key, (row.source_file, row.row_seq, row.coord_flag)), (row.source_file, row.row_seq, row.coord_flag))
+    cleaned = obs.clean_all(raw)
+    assert {(r.ship, r.eh): (r.source_file, r.row_seq, r.coord_flag) for r in cleaned.collect()} == want
+    assert cleaned.where("coord_flag").count() > 5
