@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from shipwake.llm import bloom
 from shipwake.llm.store import beside_text, stored
-from shipwake.llm.text import LOWER, MARKS, mix, prefix_hashes, range_hashes, text_slices, word_ranges
+from shipwake.llm.text import LOWER, MARKS, hashes_in_steps, mix, text_slices, word_ranges
 
 U64 = np.uint64
 SHINGLE = 5  # words
@@ -49,7 +49,7 @@ class Words:
     def __init__(self, data: np.ndarray, offsets: np.ndarray):
         low = LOWER[data]
         self.start, self.end, self.first = word_ranges(low, offsets, MARKS)
-        self.hashes = range_hashes(prefix_hashes(low), self.start, self.end)
+        self.hashes = hashes_in_steps(low, self.start, self.end)
         self.raw = low.tobytes()
 
     def joined(self, a: int, b: int) -> str:

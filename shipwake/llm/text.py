@@ -64,7 +64,7 @@ def range_hashes(sums: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.nda
     return mix((sums[end] - sums[start]) * down[start])
 
 
-def hashes_in_steps(data: np.ndarray, start: np.ndarray, end: np.ndarray, step: int = 1 << 20) -> np.ndarray:
+def hashes_in_steps(data: np.ndarray, start: np.ndarray, end: np.ndarray, step: int = 1 << 18) -> np.ndarray:
     """The same hashes for ascending ranges that don't overlap, worked out in steps of so many bytes to save memory."""
     out = np.zeros(len(start), U64)
     i = 0
@@ -113,8 +113,7 @@ def text_slices(column: pa.Array | pa.ChunkedArray, max_bytes: int = 1 << 21) ->
 def word_hashes(data: np.ndarray, offsets: np.ndarray, lower: bool = False) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of all words in order, and the position of each text's first word among them."""
     start, end, first = word_ranges(data, offsets)
-    sums = prefix_hashes(LOWER[data] if lower else data)
-    return range_hashes(sums, start, end), first
+    return hashes_in_steps(LOWER[data] if lower else data, start, end), first
 
 
 def word_ranges(data: np.ndarray, offsets: np.ndarray, between: np.ndarray = SPACE) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

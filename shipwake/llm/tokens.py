@@ -15,7 +15,7 @@ import os
 import numpy as np
 from tokenizers import Tokenizer
 
-from shipwake.llm.text import SPACE, U64, prefix_hashes, range_hashes
+from shipwake.llm.text import SPACE, U64, hashes_in_steps
 
 JOINED = 400  # words given to the library as one text
 MOST_WORDS = 1_000_000  # remembered at a time
@@ -104,7 +104,7 @@ class WordEncoder:
             return np.concatenate(found), np.r_[0, np.cumsum([len(x) for x in found])]
         start = word_starts(data, offsets, self.marks, self.spaces)
         end = np.r_[start[1:], len(data)]
-        h, first, back = np.unique(range_hashes(prefix_hashes(data), start, end), return_index=True, return_inverse=True)
+        h, first, back = np.unique(hashes_in_steps(data, start, end), return_index=True, return_inverse=True)
         if len(self.known) > MOST_WORDS:
             self.forget()
         at = np.searchsorted(self.known, h)
