@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 from shipwake.llm.store import beside_text, new_folder, read_file, write_file
 from shipwake.llm.text import U64, text_slices, window_hashes
 
-SLICE_BYTES = 1 << 22
+SLICE_BYTES = 1 << 21
 BUCKET_BYTES = 1 << 24
 BLOCK = 1 << 18
 PLACE = U64(20)  # bits for the place of an anchor in its block
