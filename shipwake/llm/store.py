@@ -15,14 +15,14 @@ from pyspark.sql import functions as F
 BATCH_SETTING, BATCH_ROWS = "spark.sql.execution.arrow.maxRecordsPerBatch", 5000
 
 
-def share_package(spark: SparkSession) -> None:
+def share_package(spark: SparkSession, rows: int = BATCH_ROWS) -> None:
     """Send this package to the executors, once per application, so that tasks find it wherever they run.
 
-    Texts are long, so the session's Arrow batches are also held to BATCH_ROWS rows.
+    Texts are long, so the session's Arrow batches are also held to so many `rows`.
     """
     context = spark.sparkContext
-    if not 0 < int(spark.conf.get(BATCH_SETTING)) <= BATCH_ROWS:
-        spark.conf.set(BATCH_SETTING, str(BATCH_ROWS))
+    if not 0 < int(spark.conf.get(BATCH_SETTING)) <= rows:
+        spark.conf.set(BATCH_SETTING, str(rows))
     if context.getLocalProperty("shipwake.shared") != context.applicationId:
         root = os.path.dirname(os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
         archive = os.path.join(tempfile.mkdtemp(prefix="package-"), "shipwake")
