@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 from shipwake.llm import language, mixing, near_text, pieces, repeats
 from shipwake.llm.store import share_package, stored
 
+ROWS = 1000  # texts that Spark hands to a Python worker at once; more take memory in every stage
+
 
 def own_names(docs: DataFrame) -> tuple[DataFrame, list[str]]:
     """The table with columns under names that no operator uses, and its text once more as `text`."""
@@ -29,7 +31,7 @@ def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     A document without a `lang` gets the one that its text is written in, as
     learned from the others; it stays null if no row names a language.
     """
-    share_package(spark)
+    share_package(spark, ROWS)
     model = language.learn(docs)
     rows, own = own_names(docs)
     labelled = language.label_languages(rows, model, own)
@@ -42,14 +44,14 @@ def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group of near-duplicates; of rows with the same doc_id one stays."""
-    share_package(spark)
+    share_package(spark, ROWS)
     kept = near_text.near_text_groups(docs).filter("kept").select(F.col("doc_id").alias("kept_id"))
     return docs.join(kept, docs["doc_id"] == kept["kept_id"], "left_semi").dropDuplicates(["doc_id"])
 
 
 def without_repeated_strings(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without the passages that also stand elsewhere; documents of which nothing is left go."""
-    share_package(spark)
+    share_package(spark, ROWS)
     rows, own = own_names(docs)
     text = own[docs.columns.index("text")]
     rest = repeats.without_repeats(rows, [c for c in own if c != text], characters=True)
@@ -68,7 +70,7 @@ def training_mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 def token_ids(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of every document."""
-    share_package(spark)
+    share_package(spark, ROWS)
     return pieces.encode_pieces(docs, os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), ["doc_id"])
 
 
