@@ -8,7 +8,6 @@ double precision.
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -18,8 +17,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shipwake.llm.components import components
-from shipwake.llm.store import new_folder, read_file, stored, write_file
-from shipwake.llm.vectors import matrix, unit, usable
+from shipwake.llm.store import new_folder, read_batches, stored, write_batches
+from shipwake.llm.vectors import common_length, matrix, unit, usable
 
 
 @dataclass(frozen=True)
@@ -31,25 +30,9 @@ class NearVectors:
     recall: float = 0.999
 
 
-def _write(folder: str):
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = [b for b in batches if len(b)]
-        if rows:
-            # a name of its own: a retried task may hold other rows
-            path = f"{folder}/{uuid.uuid4().hex}"
-            out = pa.BufferOutputStream()
-            with pa.ipc.new_stream(out, rows[0].schema) as stream:
-                for batch in rows:
-                    stream.write_batch(batch)
-            write_file(path, out.getvalue())
-            yield pa.RecordBatch.from_arrays([pa.array([path])], ["path"])
-
-    return run
-
-
 def _read(path: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Ids, numbers of copies and unit vectors of a cluster."""
-    table = pa.ipc.open_stream(read_file(path)).read_all()
+    table = read_batches(path)
     return table["id"].to_numpy(), table["copies"].to_numpy(), unit(matrix(table["vector"]))
 
 
@@ -113,20 +96,22 @@ def near_vector_groups(vectors: DataFrame, settings: NearVectors = NearVectors()
 
     n_links counts the other vectors with a cosine of `similarity` or more;
     component is the smallest id reachable by such links, and only that
-    vector is kept. Vectors that are null, zero or not finite link with
-    nothing. Equal vectors are compared as one, and all others in pairs of
+    vector is kept. Vectors that are null, zero, not finite or of another
+    length than most link with nothing, nor do rows without an id; all of
+    these are kept. Equal vectors are compared as one, and all others in pairs of
     clusters of even size, so that a group of any size is spread over tasks.
     The work grows with the square of the number of different vectors. The
     result is audited before it is returned.
     """
     spark, s = vectors.sparkSession, settings
     vectors = vectors.select("id", "vector")
-    good = vectors.filter(usable("vector")).withColumn("code", F.xxhash64("vector"))
+    fit = F.col("id").isNotNull() & usable("vector", common_length(vectors))
+    good = vectors.filter(fit).withColumn("code", F.xxhash64("vector"))
     # equal vectors are found by value; the hash only shortens the key
     one = stored(good.groupBy("code", "vector").agg(F.min("id").alias("id"), F.count("*").alias("copies")), "different")
     # a few clusters more than needed give small tables enough pairs for all cores
     dealt = one.select("id", "copies", "vector").repartition(one.count() // s.cluster + 8)
-    paths = sorted(r.path for r in dealt.mapInArrow(_write(new_folder(spark, "clusters")), "path string").collect())
+    paths = sorted(r.path for r in dealt.mapInArrow(write_batches(new_folder(spark, "clusters")), "path string").collect())
     n = len(paths) * (len(paths) // 2 + 1)
     work = spark.range(0, n, 1, min(max(n, 1), 10_000))
     found = stored(work.mapInArrow(_compare(spark.sparkContext.broadcast(paths), s, block), "id long, n long, other long"), "found")
@@ -135,8 +120,8 @@ def near_vector_groups(vectors: DataFrame, settings: NearVectors = NearVectors()
     about = one.join(counts, "id", "left").join(group, "id", "left")
     about = about.select("code", F.col("vector").alias("v"), (F.coalesce("n", F.lit(0)) + F.col("copies") - 1).alias("n_links"), F.coalesce("component", "id").alias("component"))
     found = good.join(about, (good["code"] == about["code"]) & (good["vector"] == about["v"])).select("id", "n_links", "component")
-    rest = vectors.filter(~usable("vector")).select("id", F.lit(0).cast("long").alias("n_links"), F.col("id").alias("component"))
-    return audited(vectors, stored(found.union(rest).withColumn("kept", F.col("id") == F.col("component")), "groups"), s)
+    rest = vectors.filter(~fit).select("id", F.lit(0).cast("long").alias("n_links"), F.col("id").alias("component"))
+    return audited(vectors, stored(found.union(rest).withColumn("kept", F.col("id").eqNullSafe(F.col("component"))), "groups"), s)
 
 
 def audited(vectors: DataFrame, groups: DataFrame, settings: NearVectors = NearVectors()) -> DataFrame:
@@ -150,7 +135,7 @@ def audited(vectors: DataFrame, groups: DataFrame, settings: NearVectors = NearV
 
 def recall(vectors: DataFrame, groups: DataFrame, similarity: float = 0.9, most: int = 200) -> float:
     """Part of the true links that `groups` counts, over up to `most` vectors compared with all others."""
-    good = vectors.select("id", "vector").filter(usable("vector"))
+    good = vectors.select("id", "vector").filter(F.col("id").isNotNull() & usable("vector", common_length(vectors)))
     asked = good.orderBy(F.xxhash64("id")).limit(most).toArrow()
     if not asked.num_rows:
         return 1.0

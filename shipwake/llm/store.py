@@ -6,7 +6,9 @@ import os
 import shutil
 import tempfile
 import uuid
+from collections.abc import Callable, Iterator
 
+import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -75,3 +77,26 @@ def read_file(path: str) -> bytes | None:
         return None
     with store.open_input_file(plain) as f:
         return f.read()
+
+
+def write_batches(folder: str) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """For mapInArrow: each task writes its rows to one file in shared storage and returns the file's `path`."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = [b for b in batches if len(b)]
+        if rows:
+            # a name of its own: a retried task may hold other rows
+            path = f"{folder}/{uuid.uuid4().hex}"
+            out = pa.BufferOutputStream()
+            with pa.ipc.new_stream(out, rows[0].schema) as stream:
+                for batch in rows:
+                    stream.write_batch(batch)
+            write_file(path, out.getvalue())
+            yield pa.RecordBatch.from_arrays([pa.array([path])], ["path"])
+
+    return run
+
+
+def read_batches(path: str) -> pa.Table:
+    """The rows of a file that `write_batches` wrote."""
+    return pa.ipc.open_stream(read_file(path)).read_all()

@@ -8,11 +8,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def usable(vector: str) -> Column:
-    """Whether a vector is neither null nor zero and has no null or non-finite component."""
+def usable(vector: str, length: int) -> Column:
+    """Whether a vector has the given length, is not null or zero, and has no null or non-finite component."""
     x = F.col(vector)
     bad = F.exists(x, lambda v: v.isNull() | F.isnan(v) | (F.abs(v) == float("inf")))
-    return F.coalesce(~bad & F.exists(x, lambda v: v != 0), F.lit(False))
+    return F.coalesce((F.size(x) == length) & ~bad & F.exists(x, lambda v: v != 0), F.lit(False))
+
+
+def common_length(vectors: DataFrame) -> int:
+    """The length that most vectors have (the smaller of two as common), 0 if there are none."""
+    lengths = vectors.filter("vector is not null").groupBy(F.size("vector").alias("n")).count()
+    row = lengths.orderBy(F.desc("count"), "n").first()
+    return row["n"] if row else 0
 
 
 def matrix(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
@@ -28,7 +35,14 @@ def unit(m: np.ndarray) -> np.ndarray:
     return m / np.sqrt((m * m).sum(axis=1, keepdims=True))
 
 
-def spread_sample(vectors: DataFrame, most: int) -> np.ndarray:
-    """Up to `most` different vectors, picked by the hash of their id (the same ones in each run)."""
-    rows = vectors.select("vector", "id").orderBy(F.xxhash64("id"), "id").limit(most).toArrow()
-    return np.unique(matrix(rows["vector"]), axis=0) if rows.num_rows else np.zeros((0, 1))
+def far_apart(m: np.ndarray, most: int) -> np.ndarray:
+    """Up to `most` different rows, each the farthest from those before it."""
+    if not len(m):
+        return m
+    picked, distance = [0], np.full(len(m), np.inf)
+    while len(picked) < most:
+        distance = np.minimum(distance, ((m - m[picked[-1]]) ** 2).sum(axis=1))
+        if not distance.max() > 0:
+            break
+        picked.append(int(distance.argmax()))
+    return m[picked]

@@ -61,11 +61,47 @@ def test_missing_links_are_noticed(spark, monkeypatch):
         near_vectors.near_vector_groups(rows)
 
 
+def nearest_by_hand(v, i, k):
+    distance = np.sqrt(((v - v[i]) ** 2).sum(axis=1))
+    return [int(j) for j in np.lexsort((np.arange(len(v)), distance)) if j != i][:k]
+
+
 def test_nearest_vectors(spark):
     v, rows = table(spark)
-    found = pivots.nearest(rows, rows.filter("id % 50 = 0"), 10, pivots.PivotIndex(least=150))
-    assert pivots.recall(rows, found) >= 0.9
-    own = [r for r in found.orderBy("rank").collect() if r.query_id == 200]
-    assert [r.id for r in own] == [1, *range(201, 210)] and own[0].distance == 0
+    small = pivots.PivotIndex(pivots=64, lists=24, sample=300, least=60, part=0.2)
+    found = pivots.nearest(rows, rows.filter("id % 50 = 0"), 10, small)
+    got = {}
+    for r in found.orderBy("query_id", "rank").collect():
+        got.setdefault(r.query_id, []).append(r.id)
+        assert r.distance == pytest.approx(np.linalg.norm(v[r.id] - v[r.query_id]))
+    assert sorted(got) == list(range(0, 600, 50)) and all(len(x) == 10 for x in got.values())
+    assert got[200] == [1, *range(201, 210)]
+    right = [len(set(x) & set(nearest_by_hand(v, i, 10))) for i, x in got.items()]
+    assert sum(right) >= 0.9 * 10 * len(right)
+    # however the table is split, the same vectors are measured
+    again = pivots.nearest(rows.repartition(7), rows.filter("id % 50 = 0"), 10, small)
+    assert again.exceptAll(found).isEmpty() and found.exceptAll(again).isEmpty()
+
+
+def test_nearest_vectors_widens_until_enough_is_found(spark):
+    v, rows = table(spark)
+    narrow = pivots.PivotIndex(pivots=16, lists=2, least=1, part=0.001, recall=1.0)
+    found = pivots.nearest(rows, rows.filter("id in (0, 7, 250)"), 5, narrow).orderBy("rank").collect()
+    assert {i: [r.id for r in found if r.query_id == i] for i in (0, 7, 250)} == {i: nearest_by_hand(v, i, 5) for i in (0, 7, 250)}
+
+
+def test_nearest_of_few_and_odd_rows(spark):
+    _, rows = table(spark)
     few = rows.filter("id < 4")
     assert pivots.nearest(few, few).count() == 12
+    assert pivots.nearest(rows.filter("id < 0"), few).count() == 0
+    odd = [(None, [1.0, 0.0]), (1, [1.0, 0.0]), (1, [9.0, 0.0]), (2, [2.0, 0.0]), (3, [1.0, 0.0, 0.0]), (4, None)]
+    odd = spark.createDataFrame(odd, "id long, vector array<float>")
+    assert sorted(pivots.nearest(odd, odd).collect()) == [(1, 1, 2, 1.0), (2, 1, 1, 1.0)]
+
+
+def test_links_of_odd_rows(spark):
+    odd = [(None, [1.0, 0.0]), (1, [1.0, 0.0]), (2, [2.0, 0.0]), (3, [1.0, 0.0, 0.0]), (4, None)]
+    odd = spark.createDataFrame(odd, "id long, vector array<float>")
+    got = {r.id: (r.n_links, r.component, r.kept) for r in near_vectors.near_vector_groups(odd).collect()}
+    assert got == {None: (0, None, True), 1: (1, 1, True), 2: (1, 1, False), 3: (0, 3, True), 4: (0, 4, True)}
