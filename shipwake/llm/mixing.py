@@ -47,6 +47,7 @@ def source_targets(sizes: DataFrame, plan: Curriculum) -> DataFrame:
     total = F.sum("source_size").over(Window.partitionBy())
     level = (total - F.coalesce(F.sum(limit).over(before), F.lit(0))) / F.sum("weight").over(rest)
     free = weighed.withColumn("level", level).withColumn("place", F.row_number().over(by_limit))
+    mark = F.xxhash64("text")
     place = F.when(F.col("level") * F.col("weight") <= limit, F.col("place"))
     level = F.min_by("level", place).over(Window.partitionBy())
     target = F.least(limit.cast("double"), F.coalesce(level * F.col("weight"), limit.cast("double")))
@@ -67,10 +68,18 @@ def mixing_plan(docs: DataFrame, plan: Curriculum = Curriculum()) -> DataFrame:
     Returns doc_id, source, size (words; 0 for a null text), source_size,
     target (of its source), taken (words, repeats counted) and position (0 to
     1, null if nothing is taken). A source's last round ends inside one
-    document, of which only the first words are taken. Reruns agree.
+    document, of which only the first words are taken. Reruns agree, also
+    where rows lack a doc_id or share it, as their texts then order them.
     """
+    return _due(docs, plan).drop("mark")
+
+
+def _due(docs: DataFrame, plan: Curriculum) -> DataFrame:
+    """The mixing plan, with a `mark` that tells rows of the same doc_id apart by their text."""
     size = F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long")
-    rows = stored(docs.select("doc_id", "source", size.alias("size"), F.xxhash64("doc_id").alias("place")), "sizes")
+    mark = F.xxhash64("text")
+    place = F.when(F.col("doc_id").isNull(), mark).otherwise(F.xxhash64("doc_id"))
+    rows = stored(docs.select("doc_id", "source", size.alias("size"), place.alias("place"), mark.alias("mark")), "sizes")
     sources = rows.groupBy("source").agg(F.sum("size").alias("source_size"), F.count("*").alias("n"))
     targets = stored(source_targets(sources.drop("n"), plan).withColumnRenamed("source", "of"), "targets")
     cells = rows.count() // plan.cell + 1
@@ -80,7 +89,7 @@ def mixing_plan(docs: DataFrame, plan: Curriculum = Curriculum()) -> DataFrame:
     earlier = totals.select(
         F.col("source").alias("of_source"), F.col("cell").alias("of_cell"), (F.sum("n").over(Window.partitionBy("source").orderBy("cell")) - F.col("n")).alias("earlier")
     )
-    within = F.sum("size").over(Window.partitionBy("source", "cell").orderBy("place", "doc_id").rowsBetween(Window.unboundedPreceding, 0)) - F.col("size")
+    within = F.sum("size").over(Window.partitionBy("source", "cell").orderBy("place", "doc_id", "mark").rowsBetween(Window.unboundedPreceding, 0)) - F.col("size")
     rows = rows.withColumn("within", within)
     rows = rows.join(earlier, F.col("source").eqNullSafe(F.col("of_source")) & (F.col("cell") == F.col("of_cell")))
     rows = rows.join(targets, F.col("source").eqNullSafe(F.col("of"))).withColumn("offset", F.col("earlier") + F.col("within"))
@@ -89,22 +98,23 @@ def mixing_plan(docs: DataFrame, plan: Curriculum = Curriculum()) -> DataFrame:
     last = F.greatest(F.lit(0), F.least(F.col("size"), words - rounds * F.col("source_size") - F.col("offset")))
     rows = rows.withColumn("taken", (rounds * F.col("size") + last).cast("long"))
     rows = rows.withColumn("position", F.when(F.col("taken") > 0, moment(F.col("offset") / F.col("target"))))
-    out = rows.select("doc_id", "source", "size", "source_size", "target", "taken", "position", "start", "end", "offset")
+    out = rows.select("doc_id", "source", "size", "source_size", "target", "taken", "position", "start", "end", "offset", "mark")
     # documents that are never due follow at the end, spread by their place
-    return out.orderBy(F.coalesce("position", 1 + F.abs(F.xxhash64("doc_id")) / F.lit(2.0**63)), "doc_id")
+    return out.orderBy(F.coalesce("position", 1 + F.abs(F.xxhash64("doc_id")) / F.lit(2.0**63)), "doc_id", "mark")
 
 
 def in_training_order(docs: DataFrame, plan: Curriculum = Curriculum()) -> DataFrame:
     """The rows of `docs`, each as often as the mix takes it (to the nearest whole), in the order they are due.
 
-    Documents without words and rows without a doc_id are left out, as the mix takes nothing of them.
+    Documents without words are left out, as the mix takes nothing of them.
     """
-    due = mixing_plan(docs, plan).dropDuplicates(["doc_id"])
+    due = _due(docs, plan).dropDuplicates(["doc_id", "mark"])
     times = F.round(F.col("taken") / F.col("size")).cast("int")
     due = due.filter(F.col("size") > 0).withColumn("times", times).filter("times > 0")
-    due = due.select("doc_id", "start", "end", "offset", "source_size", "target", F.explode(F.sequence(F.lit(0), F.col("times") - 1)).alias("round"))
-    due = due.select("doc_id", moment(F.least(F.lit(1.0), (F.col("offset") + F.col("round") * F.col("source_size")) / F.col("target"))).alias("due_at"))
+    due = due.select("doc_id", "mark", "start", "end", "offset", "source_size", "target", F.explode(F.sequence(F.lit(0), F.col("times") - 1)).alias("round"))
+    due = due.select(F.col("doc_id").alias("due_id"), F.col("mark").alias("due_mark"), moment(F.least(F.lit(1.0), (F.col("offset") + F.col("round") * F.col("source_size")) / F.col("target"))).alias("due_at"))
     own = [f"own{i}" for i in range(len(docs.columns))]
-    rows = docs.toDF(*own).withColumnRenamed(own[docs.columns.index("doc_id")], "doc_id").join(due, "doc_id")
-    own[docs.columns.index("doc_id")] = "doc_id"
-    return rows.orderBy("due_at", "doc_id").select(*own).toDF(*docs.columns)
+    rows = docs.withColumn("a mark", F.xxhash64("text")).toDF(*own, "mark")
+    doc_id = F.col(own[docs.columns.index("doc_id")])
+    rows = rows.join(due, doc_id.eqNullSafe(F.col("due_id")) & (F.col("mark") == F.col("due_mark")))
+    return rows.orderBy("due_at", doc_id, "mark").select(*own).toDF(*docs.columns)

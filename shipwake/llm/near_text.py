@@ -232,7 +232,9 @@ def near_text_groups(docs: DataFrame, settings: NearText = NearText()) -> DataFr
     group_id is the smallest doc_id of the group, and only that document is
     kept. Equal texts are always together (null counts as empty; texts
     without words only match equal ones). Columns other than doc_id and text
-    are ignored. Rows without a doc_id are left out.
+    are ignored. Rows without a doc_id are compared with nothing: they are in
+    no group (null) and kept. Different texts under one doc_id count as one
+    document.
 
     Equal texts are reduced to one first. Then each band's texts are compared
     with the first text of the band, which needs one comparison for each
@@ -243,7 +245,9 @@ def near_text_groups(docs: DataFrame, settings: NearText = NearText()) -> DataFr
     below it).
     """
     spark, s = docs.sparkSession, settings
-    docs = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).filter("doc_id is not null")
+    docs = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    unnamed = docs.filter("doc_id is null").select("doc_id", F.col("doc_id").alias("group_id"), F.lit(True).alias("kept"))
+    docs = docs.filter("doc_id is not null")
     rarity = spark.sparkContext.broadcast(shingle_rarity(docs, s.shingle))
     digests = stored(docs.select("doc_id", F.unhex(F.md5("text")).alias("digest")), "digests")
     first = stored(digests.groupBy("digest").agg(F.min("doc_id").alias("first_id")), "first")
@@ -285,4 +289,4 @@ def near_text_groups(docs: DataFrame, settings: NearText = NearText()) -> DataFr
         group = components(links.union(verified(rest))).withColumnRenamed("id", "doc_id")
     first = first.join(group.withColumnRenamed("doc_id", "first_id"), "first_id", "left")
     first = first.select("digest", F.coalesce("component", "first_id").alias("group_id"))
-    return digests.join(first, "digest").select("doc_id", "group_id", (F.col("doc_id") == F.col("group_id")).alias("kept"))
+    return digests.join(first, "digest").select("doc_id", "group_id", (F.col("doc_id") == F.col("group_id")).alias("kept")).union(unnamed)
