@@ -43,10 +43,16 @@ def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of near-duplicates; of rows with the same doc_id one stays."""
+    """One document of each group of near-duplicates; of rows with the same doc_id and text one stays.
+
+    Without a doc_id, a document only goes if another such row has its text.
+    """
     share_package(spark, ROWS)
-    kept = near_text.near_text_groups(docs).filter("kept").select(F.col("doc_id").alias("kept_id"))
-    return docs.join(kept, docs["doc_id"] == kept["kept_id"], "left_semi").dropDuplicates(["doc_id"])
+    kept = near_text.near_text_groups(docs).filter("kept").select(F.col("doc_id").alias("kept_id")).distinct()
+    rows, own = own_names(docs)
+    doc_id = own[docs.columns.index("doc_id")]
+    rows = rows.withColumn("text", F.md5("text")).join(kept, F.col(doc_id).eqNullSafe(F.col("kept_id")), "left_semi")
+    return rows.dropDuplicates([doc_id, "text"]).select(*own).toDF(*docs.columns)
 
 
 def without_repeated_strings(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
