@@ -1,7 +1,7 @@
 """Catalog index built incrementally as JSON Lines arrive.
 
-Each micro-batch parses its lines once and writes both its index rows and
-its per-file counters to batch folders; the index is the union of the
+Each micro-batch writes both its index rows and its per-file counters to
+batch folders; the index is the union of the
 batches and the counters are summed over them. Restarting from the
 checkpoint resumes after the last committed batch.
 """
@@ -23,11 +23,11 @@ INDEX_COLUMNS = [
 
 def _process(out_dir: str):
     def handle(batch: DataFrame, batch_id: int) -> None:
-        parsed = catalog.parse_lines(batch).persist()
+        # not cached: stored Parquet is far smaller than parsed lines, so reading it twice keeps tasks small
+        parsed = catalog.parse_lines(batch)
         write_batch(catalog.catalog_index(parsed), f"{out_dir}/index", batch_id)
         per_file = catalog.catalog_counters(parsed).where(F.col("file_name").isNotNull())
         write_batch(per_file, f"{out_dir}/counters", batch_id)
-        parsed.unpersist()
 
     return handle
 

@@ -119,3 +119,19 @@ def test_log_file_lines_are_split_once(spark, sf001):
     text = plan_text(logfiles.ingest_log_files(spark, sf001))
     # the whole-file split into lines (decode, then split on line ends) appears in one place only
     assert text.count("makeValid()") == 1
+
+
+def test_catalog_stream_keeps_no_parsed_lines_in_memory(spark, tmp_path, monkeypatch):
+    cached, write = [], catalog_index.write_batch
+
+    def watched(df, sink, batch_id):
+        cached.append("InMemoryRelation" in df._jdf.queryExecution().withCachedData().toString())
+        write(df, sink, batch_id)
+
+    monkeypatch.setattr(catalog_index, "write_batch", watched)
+    lines = spark.createDataFrame([("a.jsonl", 1, '{"record": {"naId": 1}}'), ("a.jsonl", 2, "no json")], "file_name string, line_no int, value string")
+    lines.write.parquet(str(tmp_path / "lines"))
+    catalog_index.start(dir_stream(spark, str(tmp_path / "lines"), lines.schema), str(tmp_path / "out"))
+    assert cached and not any(cached)
+    counts = {r.file_name: (r.n_lines, r.n_skipped, r.n_errors) for r in catalog_index.counters(spark, str(tmp_path / "out")).collect()}
+    assert counts == {"a.jsonl": (2, 1, 1), None: (2, 1, 1)}
