@@ -23,6 +23,7 @@ NODE_SIZE_RANGE = {"decade": (25.0, 60.0), "variable": (25.0, 55.0), "ship": (15
 # Width of a graph edge: WIDTH_MIN + WIDTH_SPAN * count / largest count.
 WIDTH_MIN, WIDTH_SPAN = 0.3, 3.7
 
+MARKS = "_marks"
 _NUMBERS = set(NUMERIC_COLUMNS)
 
 
@@ -31,13 +32,26 @@ def _filled(c: str) -> Column:
     return col.isNotNull() if c in _NUMBERS else (col.isNotNull() & (col != ""))
 
 
+def group_marks(df: DataFrame) -> Column:
+    """Whether a row carries each variable group, in group order."""
+    if MARKS in df.columns:
+        return F.col(MARKS)
+    return F.array(*[reduce(lambda a, b: a | b, [_filled(c) for c in cols]) for _, cols in VARIABLE_GROUPS])
+
+
+def marked(parsed: DataFrame) -> DataFrame:
+    """What the graph needs of parsed rows: their keys, time and group marks.
+
+    Marks take a few bytes where the columns behind them take hundreds, so
+    sorting rows to keep one per hour needs little memory.
+    """
+    return parsed.select("row_seq", "ship", "source_file", "eh", "datetime", group_marks(parsed).alias(MARKS))
+
+
 def group_names(df: DataFrame) -> Column:
     """Names of the variable groups a row carries, in group order."""
-    marks = [
-        F.when(reduce(lambda a, b: a | b, [_filled(c) for c in cols]), F.lit(name))
-        for name, cols in VARIABLE_GROUPS
-    ]
-    return F.array_compact(F.array(*marks))
+    marks = group_marks(df)
+    return F.array_compact(F.array(*[F.when(F.get(marks, F.lit(i)), F.lit(name)) for i, (name, _) in enumerate(VARIABLE_GROUPS)]))
 
 
 def edges(clean: DataFrame, period: str) -> DataFrame:

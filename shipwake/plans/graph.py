@@ -6,12 +6,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shipwake.operators import graph
-from shipwake.plans.observations import kept
+from shipwake.operators import observations as obs
+from shipwake.plans.observations import kept, raw_observations
 from shipwake.sinks.writers import write_parquet
 
 
+def _marked(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The kept observations, each with marks for the variable groups it carries."""
+    return obs.keep_first(graph.marked(obs.parse_observations(raw_observations(spark, data_dir))))
+
+
 def row_variable_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    c = kept(spark, data_dir)
+    c = _marked(spark, data_dir)
     return c.select("row_seq", graph.group_names(c).alias("groups"))
 
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from shipwake.operators import graph, tracks
 from shipwake.operators import observations as obs
+from shipwake.plans.graph import row_variable_groups
 from shipwake.schema import CANONICAL_COLUMNS
 
 RAW_SCHEMA = ", ".join(["row_seq bigint"] + [f"{c} string" for c in CANONICAL_COLUMNS] + ["ship string", "source_file string"])
@@ -184,3 +185,14 @@ def test_an_hour_with_a_mass_of_rows(spark):
     cleaned = obs.clean_all(raw)
     assert {(r.ship, r.eh): (r.source_file, r.row_seq, r.coord_flag) for r in cleaned.collect()} == want
     assert cleaned.where("coord_flag").count() > 5
+
+
+def test_graph_keeps_one_row_per_hour_of_short_rows(spark, tmp_path):
+    rows = [at(0, 1, 1, weather="b", note="x" * 500), at(0, 1, 1, people="y"), {"date": None, "hour": "1", "temp_dry": "40"}]
+    raw_rows(spark, rows).write.parquet(str(tmp_path / "obs_raw.parquet"))
+    groups = row_variable_groups(spark, str(tmp_path))
+    assert dict(groups.collect()) == {1: ["weather"], 3: ["temp_air"]}
+    plan = groups._jdf.queryExecution().optimizedPlan()
+    while plan.nodeName() != "Window":
+        plan = plan.children().head()
+    assert plan.output().size() <= 7
