@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from shipwake.operators import graph
 from shipwake.operators import observations as obs
-from shipwake.plans.observations import kept, raw_observations
+from shipwake.plans.observations import raw_observations
 from shipwake.sinks.writers import write_parquet
 
 
@@ -22,11 +22,11 @@ def row_variable_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def edges_year(spark: SparkSession, data_dir: str) -> DataFrame:
-    return graph.edges(kept(spark, data_dir), "year")
+    return graph.edges(_marked(spark, data_dir), "year")
 
 
 def edges_decade(spark: SparkSession, data_dir: str) -> DataFrame:
-    return graph.edges(kept(spark, data_dir), "decade")
+    return graph.edges(_marked(spark, data_dir), "decade")
 
 
 def edge_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
