@@ -25,6 +25,7 @@ GRID_LIMITS = {
 }
 CELL_DEGREES = 5
 MAX_FILL_H = 6
+TASKS_PER_SPLIT = 16
 
 
 def decade(year: Column) -> Column:
@@ -235,8 +236,12 @@ def text_index(pages: DataFrame) -> DataFrame:
     """Every word of the records' extracted text: how often a record has it, and in which objects.
 
     A word is a run of letters, combining marks and digits in lower case.
+    Text is stored well compressed and has many words, so the pages of one
+    input split are dealt to several tasks before their words are counted.
     """
-    objects = pages.select("na_id", F.inline("objects"))
+    tasks = TASKS_PER_SPLIT * max(1, pages.rdd.getNumPartitions())
+    dealt = pages.select("na_id", "objects", F.monotonically_increasing_id().alias("_page")).repartition(tasks, "_page")
+    objects = dealt.select("na_id", F.inline("objects"))
     words = objects.select(
         "na_id", "object_id",
         F.explode_outer(F.regexp_extract_all(F.lower("extracted_text"), F.lit(r"[\p{L}\p{M}\p{Nd}]+"), F.lit(0))).alias("word"),

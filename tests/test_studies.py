@@ -104,3 +104,13 @@ def test_text_index_counts_words_over_all_pages(spark):
     )
     out = {(r.word, r.na_id): (r.n_occurrences, r.object_ids) for r in studies.text_index(pages).collect()}
     assert out == {("ice", "1"): (4, ["a", "b"]), ("floe", "1"): (1, ["b"]), ("12", "1"): (1, ["b"])}
+
+
+def test_text_index_deals_the_pages_of_one_split_to_several_tasks(spark):
+    pages = spark.createDataFrame(
+        [(str(i), 1, [("a", "Ice ahead")]) for i in range(40)],
+        "na_id string, page int, objects array<struct<object_id string, extracted_text string>>",
+    ).coalesce(1)
+    index = studies.text_index(pages)
+    assert index.count() == 80
+    assert f", {studies.TASKS_PER_SPLIT}), REPARTITION_BY_NUM" in index._jdf.queryExecution().executedPlan().toString()
