@@ -18,6 +18,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shipwake.operators.staging import computed_once
 from shipwake.schema import CANONICAL_COLUMNS, SOURCE_COLUMN_MAP
 
 _NAME = r"^(.*)_([0-9]{4})_(.*)\.tsv$"
@@ -79,14 +80,20 @@ def _canonical_map() -> Column:
 
 
 def split_files(files: DataFrame) -> DataFrame:
-    """Per file: header cells, non-blank data lines, their cells and the reject facts."""
+    """Per file: header cells, non-blank data lines and the first line with too many cells.
+
+    Lines and header are each computed once per file. Left as plain columns,
+    they would be copied into the test of every line, which then splits the
+    whole file again.
+    """
     text = F.make_valid_utf8(F.col("content").cast("string"))
     text = F.regexp_replace(text, "^\ufeff", "")
     lines = F.transform(F.split(text, "\n", -1), lambda s: F.regexp_replace(s, "\r\\z", ""))
-    df = files.select("path", F.filter(lines, lambda s: s != "").alias("_lines"))
+    df = computed_once(files.select("path", "content"), "_lines", F.filter(lines, lambda s: s != ""))
     header = F.split(F.coalesce(F.get(F.col("_lines"), 0), F.lit("")), "\t", -1)
+    df = computed_once(df.select("path", "_lines"), "header", header)
     data = F.slice(F.col("_lines"), 2, F.greatest(F.size("_lines") - 1, F.lit(0)))
-    df = df.select("path", header.alias("header"), data.alias("data"))
+    df = df.select("path", "header", data.alias("data"))
     too_long = F.transform("data", lambda s: F.size(F.split(s, "\t", -1)) > F.size("header"))
     first_bad = F.array_position(too_long, True).cast("int")
     return df.withColumn("first_bad_line", F.when(first_bad > 0, first_bad))

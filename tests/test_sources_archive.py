@@ -111,3 +111,11 @@ def test_status_classes_and_latest_outcome(spark):
         "r1": ("no_record", False), "r2": ("no_digital_objects", True), "r3": ("success", True),
         "r4": ("partial", True), "r5": ("failed", True), "r6": ("success", True),
     }
+
+
+def test_no_line_splits_its_whole_file_again(spark):
+    split = lf.split_files(files(spark, [("v/Bear/Bear_1880_WX.tsv", b"Hour\tSea\n1\t2\n1\t2\t3\n")]))
+    rejects = lf.file_rejects(split)
+    assert [tuple(r) for r in rejects.collect()] == [("v/Bear/Bear_1880_WX.tsv", "too_many_fields", 2)]
+    plan = rejects._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("\ufeff") == 1
