@@ -96,7 +96,7 @@ def split_files(files: DataFrame) -> DataFrame:
     df = df.select("path", "header", data.alias("data"))
     too_long = F.transform("data", lambda s: F.size(F.split(s, "\t", -1)) > F.size("header"))
     first_bad = F.array_position(too_long, True).cast("int")
-    return df.withColumn("first_bad_line", F.when(first_bad > 0, first_bad))
+    return computed_once(df, "first_bad_line", F.when(first_bad > 0, first_bad))
 
 
 def file_rejects(split: DataFrame) -> DataFrame:
