@@ -14,6 +14,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shipwake.operators.observations import BUCKET
 from shipwake.operators.sequence import with_rank
 from shipwake.schema import NUMERIC_COLUMNS, VARIABLE_GROUPS, VARIABLE_ORDER
 from shipwake.sinks.writers import materialized
@@ -40,12 +41,12 @@ def group_marks(df: DataFrame) -> Column:
 
 
 def marked(parsed: DataFrame) -> DataFrame:
-    """What the graph needs of parsed rows: their keys, time and group marks.
+    """What the graph needs of parsed rows: their keys, hour, day and group marks.
 
     Marks take a few bytes where the columns behind them take hundreds, so
     sorting rows to keep one per hour needs little memory.
     """
-    return parsed.select("row_seq", "ship", "source_file", "eh", "datetime", group_marks(parsed).alias(MARKS))
+    return parsed.select("row_seq", "ship", "source_file", "eh", BUCKET, group_marks(parsed).alias(MARKS))
 
 
 def group_names(df: DataFrame) -> Column:

@@ -13,10 +13,12 @@ from shipwake.functions.geo import planar_jump_nm
 from shipwake.functions.numbers import safe_double
 from shipwake.functions.timeparse import as_instant, at_log_hour, log_date, log_epoch_hour, log_hour
 from shipwake.operators.staging import computed_once
-from shipwake.operators.sequence import SLOT, add_slot, with_previous, with_recent_previous
+from shipwake.operators.sequence import SLOT, SPREAD, add_slot, with_previous, with_recent_previous
 from shipwake.schema import NUMERIC_COLUMNS
 
 BUCKET = "_bucket"
+PART = "_part"
+ROWS_PER_BLOCK = 1024
 HOURS_PER_BUCKET = 24
 
 # Thresholds of the suspect-value flags.
@@ -115,14 +117,34 @@ def _untimed(df: DataFrame) -> DataFrame:
     return df.where(F.col("eh").isNull())
 
 
+def _first_of(df: DataFrame, *keys: str) -> DataFrame:
+    w = Window.partitionBy(*keys).orderBy("source_file", "row_seq")
+    return df.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
+
+
 def keep_first(df: DataFrame) -> DataFrame:
     """One row per (ship, datetime), null datetimes of a ship counting as one group.
 
     Spark keeps the first row of each group in every map task before the
     shuffle, so a mass of rows for one hour sends few of them on.
     """
-    w = Window.partitionBy("ship", "eh").orderBy("source_file", "row_seq")
-    return df.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
+    return _first_of(df, "ship", "eh")
+
+
+def keep_first_dealt(df: DataFrame, tasks: int) -> DataFrame:
+    """The rows of `keep_first`, picked by `tasks` tasks that sort a small share of the rows each.
+
+    `keep_first` sorts a whole input split in one task, and well compressed
+    logs have millions of rows in a split. Here rows are dealt out before any
+    sort. A ship's day goes to up to `SPREAD` tasks first, which pass on one
+    row per hour each, so a mass of rows for one hour doesn't meet in one
+    task. Neighbouring rows stay together, as they compress well. Rows are
+    shuffled twice, so they should be short.
+    """
+    block = F.floor(F.col("row_seq") / ROWS_PER_BLOCK)
+    parts = df.withColumn(PART, F.pmod(F.xxhash64(block), F.lit(SPREAD)))
+    firsts = _first_of(parts.repartition(tasks, "ship", BUCKET, PART), "ship", BUCKET, PART, "eh").drop(PART)
+    return _first_of(firsts.repartition(tasks, "ship", BUCKET), "ship", BUCKET, "eh")
 
 
 def flagged_observations(raw: DataFrame) -> DataFrame:

@@ -7,13 +7,18 @@ from pyspark.sql import functions as F
 
 from shipwake.operators import graph
 from shipwake.operators import observations as obs
+from shipwake.operators.studies import TASKS_PER_SPLIT
 from shipwake.plans.observations import raw_observations
 from shipwake.sinks.writers import write_parquet
 
 
 def _marked(spark: SparkSession, data_dir: str) -> DataFrame:
     """The kept observations, each with marks for the variable groups it carries."""
-    return obs.keep_first(graph.marked(obs.parse_observations(raw_observations(spark, data_dir))))
+    raw = raw_observations(spark, data_dir)
+    tasks = TASKS_PER_SPLIT * max(1, raw.rdd.getNumPartitions())
+    first = obs.keep_first_dealt(graph.marked(obs.parse_observations(raw)), tasks)
+    # edges need no more of the time than its day
+    return first.withColumn("datetime", F.date_from_unix_date(F.col(obs.BUCKET).cast("int")))
 
 
 def row_variable_groups(spark: SparkSession, data_dir: str) -> DataFrame:

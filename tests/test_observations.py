@@ -187,6 +187,17 @@ def test_an_hour_with_a_mass_of_rows(spark):
     assert cleaned.where("coord_flag").count() > 5
 
 
+def test_rows_dealt_before_the_sort_give_the_same_first_rows(spark):
+    r = random.Random(5)
+    rows = [at(r.randrange(24), 0, 0, day=f"1880-01-0{r.randrange(1, 4)}", source_file=r.choice("ABC"), ship=r.choice("ST")) for _ in range(300)]
+    rows += [at(7, 0, 0, day=r.choice(["1880-01-02", "none"]), source_file=r.choice("BC"), ship="T") for _ in range(500)]
+    # sparse numbers, so that the rows of one hour lie in many blocks
+    rows = [row | {"row_seq": 700 * i} for i, row in enumerate(rows)]
+    parsed = obs.parse_observations(raw_rows(spark, rows))
+    dealt = obs.keep_first_dealt(parsed, 8).select("ship", "eh", "row_seq").collect()
+    assert sorted(dealt, key=str) == sorted(obs.keep_first(parsed).select("ship", "eh", "row_seq").collect(), key=str)
+
+
 def test_graph_keeps_one_row_per_hour_of_short_rows(spark, tmp_path):
     rows = [at(0, 1, 1, weather="b", note="x" * 500), at(0, 1, 1, people="y"), {"date": None, "hour": "1", "temp_dry": "40"}]
     raw_rows(spark, rows).write.parquet(str(tmp_path / "obs_raw.parquet"))

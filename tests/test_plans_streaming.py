@@ -7,6 +7,8 @@ import tempfile
 
 import pytest
 
+from shipwake.operators import graph as graph_steps
+from shipwake.operators import sequence
 from shipwake.plans import archive, catalog, geo, graph, logfiles, observations
 from shipwake.schema import NUMERIC_COLUMNS
 from shipwake.streaming import catalog_index
@@ -55,6 +57,19 @@ def test_groups_are_cut_to_their_first_row_before_the_shuffle(spark, sf001):
     assert re.search(r"Exchange.*\n.*WindowGroupLimit.*Partial", text)
 
 
+SMALL_SORTS = [graph.edge_rollups]
+
+
+@pytest.mark.parametrize("job", SMALL_SORTS, ids=lambda j: j.__name__)
+def test_coverage_graph_sorts_no_whole_input_split(spark, sf001, monkeypatch, job):
+    for module in (graph_steps, sequence):  # one plan from the scan to the result
+        monkeypatch.setattr(module, "materialized", lambda df: df)
+    *branches, _ = plan_text(job(spark, sf001)).split("FileScan")
+    assert branches
+    for branch in branches:
+        assert "Sort" not in branch.rpartition("Exchange")[2]
+
+
 def test_quarantine_reads_each_number_once(spark, sf001):
     text = plan_text(observations.observation_quarantine(spark, sf001))
     assert text.count("regexp_extract(") == len(NUMERIC_COLUMNS) + 2  # and once the date and the hour
