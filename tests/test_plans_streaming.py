@@ -57,7 +57,7 @@ def test_groups_are_cut_to_their_first_row_before_the_shuffle(spark, sf001):
     assert re.search(r"Exchange.*\n.*WindowGroupLimit.*Partial", text)
 
 
-SMALL_SORTS = [graph.edge_rollups, graph.edge_weights, graph.edges_decade, graph.layout_rank]
+SMALL_SORTS = [graph.edge_rollups, graph.edge_weights, graph.edges_decade, graph.layout_rank, graph.node_sizes]
 
 
 @pytest.mark.parametrize("job", SMALL_SORTS, ids=lambda j: j.__name__)
