@@ -11,11 +11,14 @@ from shipwake.operators.studies import TASKS_PER_SPLIT
 from shipwake.plans.observations import raw_observations
 from shipwake.sinks.writers import write_parquet
 
+# Up to so many, Spark writes rows dealt to tasks straight to disk; for more, it gathers a split's rows in memory.
+MOST_TASKS = 200
+
 
 def _marked(spark: SparkSession, data_dir: str) -> DataFrame:
     """The kept observations, each with marks for the variable groups it carries."""
     raw = raw_observations(spark, data_dir)
-    tasks = TASKS_PER_SPLIT * max(1, raw.rdd.getNumPartitions())
+    tasks = min(MOST_TASKS, TASKS_PER_SPLIT * max(1, raw.rdd.getNumPartitions()))
     first = obs.keep_first_dealt(graph.marked(obs.parse_observations(raw)), tasks)
     # edges need no more of the time than its day
     return first.withColumn("datetime", F.date_from_unix_date(F.col(obs.BUCKET).cast("int")))

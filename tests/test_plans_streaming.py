@@ -70,6 +70,12 @@ def test_coverage_graph_sorts_no_whole_input_split(spark, sf001, monkeypatch, jo
         assert "Sort" not in branch.rpartition("Exchange")[2]
 
 
+def test_coverage_graph_of_many_splits_is_dealt_to_a_bounded_number_of_tasks(spark, sf001, monkeypatch):
+    monkeypatch.setattr(graph, "TASKS_PER_SPLIT", 5000)
+    dealt = re.findall(r", (\d+)\), REPARTITION_BY_NUM", plan_text(graph.edges_decade(spark, sf001)))
+    assert dealt == ["200", "200"]
+
+
 def test_quarantine_reads_each_number_once(spark, sf001):
     text = plan_text(observations.observation_quarantine(spark, sf001))
     assert text.count("regexp_extract(") == len(NUMERIC_COLUMNS) + 2  # and once the date and the hour
